@@ -144,8 +144,8 @@ def level_param(level: Column, levels: tuple[HexLevel, ...], attr: str) -> Colum
 
 
 def as_long(v) -> Column:
-    """A Python int as a BIGINT literal (cell-size products overflow INT); columns pass through."""
-    return v if isinstance(v, Column) else F.lit(int(v)).cast("long")
+    """A Python int or integer column as BIGINT: cell-size products such as ``2qh`` overflow INT."""
+    return v.cast("long") if isinstance(v, Column) else F.lit(int(v)).cast("long")
 
 
 def hex_anchor(px: Column, py: Column, q, h) -> Column:
@@ -156,24 +156,81 @@ def hex_anchor(px: Column, py: Column, q, h) -> Column:
     holds the point, step one column west when the point lies beyond the
     hexagon's western slanted edges, then test strict containment.
     ``q`` and ``h`` may be Python ints or integer columns.
+
+    As one expression this repeats its intermediate terms; inside a
+    projection Spark evaluates the shared terms once, but a filter on the
+    result would re-expand them.  :func:`with_hex_anchors` stages the same
+    arithmetic through projections and is what the DataFrame jobs use.
     """
     q = as_long(q)
     h = as_long(h)
-    three_q = q * 3
-    two_h = h * 2
-    c = F.floor((px - F.lit(ORIGIN_X)) / three_q)
-    x = F.lit(ORIGIN_X) + three_q * c
+    c = _column_index(px, q)
+    xa, ya = _column_anchor(c, py, q, h)
+    west = _is_west(px, py, xa, ya, q, h)
+    x1, y1 = _step_west(py, xa, ya, west, q, h)
+    return _inside_or_null(px, py, x1, y1, q, h)
+
+
+def _column_index(px: Column, q: Column) -> Column:
+    return F.floor((px - F.lit(ORIGIN_X)) / (q * 3))
+
+
+def _column_anchor(c: Column, py: Column, q: Column, h: Column) -> tuple[Column, Column]:
     y0 = F.lit(ORIGIN_Y) + F.pmod(c, F.lit(2)) * h
-    y = y0 + two_h * F.floor((py - y0 + h) / two_h)
-    west = h * (px - x) < q * F.abs(py - y)
-    x1 = F.when(west, x - three_q).otherwise(x)
-    y1 = F.when(west, F.when(py > y, y + h).otherwise(y - h)).otherwise(y)
-    u = F.abs(px - x1 - q * 2)
+    return F.lit(ORIGIN_X) + q * 3 * c, y0 + h * 2 * F.floor((py - y0 + h) / (h * 2))
+
+
+def _is_west(px: Column, py: Column, xa: Column, ya: Column, q: Column, h: Column) -> Column:
+    return h * (px - xa) < q * F.abs(py - ya)
+
+
+def _step_west(py: Column, xa: Column, ya: Column, west: Column, q: Column, h: Column) -> tuple[Column, Column]:
+    x1 = F.when(west, xa - q * 3).otherwise(xa)
+    y1 = F.when(west, F.when(py > ya, ya + h).otherwise(ya - h)).otherwise(ya)
+    return x1, y1
+
+
+def _inside_or_null(px: Column, py: Column, x1: Column, y1: Column, q: Column, h: Column) -> Column:
     v = F.abs(py - y1)
-    inside = (v < h) & (h * u + q * v < q * h * 2)
+    inside = (v < h) & (h * F.abs(px - x1 - q * 2) + q * v < q * h * 2)
     return F.when(inside, F.struct(x1.cast("long").alias("x"), y1.cast("long").alias("y")))
 
 
+def with_hex_anchors(df: DataFrame, px: str, py: str, targets: dict[str, tuple]) -> DataFrame:
+    """Add one ``struct<x, y>`` anchor column per entry of ``targets`` (name -> ``(q, h)``).
+
+    The closed form of :func:`hex_anchor`, staged through four projections
+    so every intermediate is computed once per row and each generated method
+    stays small, however many resolutions are tagged side by side.  ``q`` and
+    ``h`` are Python ints or integer columns of ``df``.
+
+    Spark pushes a filter on the result below these projections by
+    substituting the full expression, so drop untagged rows after an
+    aggregation or from a stored table, not directly on the anchor columns.
+    """
+    sizes = {name: (as_long(q), as_long(h)) for name, (q, h) in targets.items()}
+    p, r = F.col(px), F.col(py)
+    tmp = {name: (f"__c_{k}", f"__xa_{k}", f"__ya_{k}", f"__w_{k}", f"__x1_{k}", f"__y1_{k}") for k, name in enumerate(sizes)}
+    out = df.withColumns({tmp[n][0]: _column_index(p, q) for n, (q, h) in sizes.items()})
+    stage = {}
+    for n, (q, h) in sizes.items():
+        xa, ya = _column_anchor(F.col(tmp[n][0]), r, q, h)
+        stage[tmp[n][1]], stage[tmp[n][2]] = xa.cast("long"), ya.cast("long")
+    out = out.withColumns(stage)
+    out = out.withColumns(
+        {tmp[n][3]: _is_west(p, r, F.col(tmp[n][1]), F.col(tmp[n][2]), q, h) for n, (q, h) in sizes.items()}
+    )
+    stage = {}
+    for n, (q, h) in sizes.items():
+        x1, y1 = _step_west(r, F.col(tmp[n][1]), F.col(tmp[n][2]), F.col(tmp[n][3]), q, h)
+        stage[tmp[n][4]], stage[tmp[n][5]] = x1, y1
+    out = out.withColumns(stage)
+    out = out.withColumns(
+        {n: _inside_or_null(p, r, F.col(tmp[n][4]), F.col(tmp[n][5]), q, h) for n, (q, h) in sizes.items()}
+    )
+    return out.drop(*[c for cols in tmp.values() for c in cols])
+
+
 def hex_pid(x: Column, y: Column) -> Column:
     """Stable text id of a cell: ``x`` then ``y`` as decimal text, no separator (NULL if either is NULL)."""
     return F.concat(x.cast("string"), y.cast("string"))

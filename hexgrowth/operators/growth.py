@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hexgrowth.functions.cells import ring_lon_lat, vertex_lon_lat
 from hexgrowth.functions.hexgrid import DEFAULT_LEVELS, HexLevel, cell_size, level_param
-from hexgrowth.operators.tagging import project_points, tag_levels, tag_points
+from hexgrowth.operators.tagging import project_points, tag_levels
 
 #: Addresses created up to and including this year form the baseline.
 BASELINE_YEAR = 2012
@@ -44,14 +44,22 @@ def add_year(df: DataFrame, date_col: str = "date_created", out: str = "year_add
 
 
 def cell_counts(tagged: DataFrame, baseline_year: int = BASELINE_YEAR, keys=("level", "x", "y")) -> DataFrame:
-    """Per occupied cell: points up to the baseline year and all points (a NULL year counts as growth)."""
+    """Per occupied cell: points up to the baseline year and all points (a NULL year counts as growth).
+
+    Untagged points fall in one NULL-key group per level, dropped after the
+    aggregation by a test on an aggregate: that costs one extra row per
+    level, and unlike a filter on ``x`` Spark cannot push it below the
+    aggregation, where it would re-evaluate the whole tag arithmetic.
+    """
     return (
-        tagged.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-        .groupBy(*keys)
+        tagged.groupBy(*keys)
         .agg(
             F.count_if(F.col("year_added") <= F.lit(baseline_year)).alias("count_baseline"),
             F.count(F.lit(1)).alias("count_current"),
+            F.count("x").alias("__tagged"),
         )
+        .filter(F.col("__tagged") > 0)
+        .drop("__tagged")
     )
 
 
@@ -81,12 +89,14 @@ def suppress_noise(df: DataFrame, base: int = 1, growth: int = 4) -> DataFrame:
 def period_counts(tagged: DataFrame, baseline_year: int = BASELINE_YEAR) -> DataFrame:
     """Per occupied cell ``(x, y)``: points up to the baseline year and after it; a NULL year is in neither."""
     return (
-        tagged.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-        .groupBy("x", "y")
+        tagged.groupBy("x", "y")
         .agg(
             F.count_if(F.col("year_added") <= F.lit(baseline_year)).alias("count_baseline"),
             F.count_if(F.col("year_added") > F.lit(baseline_year)).alias("count_new"),
+            F.count("x").alias("__tagged"),
         )
+        .filter(F.col("__tagged") > 0)
+        .drop("__tagged")
     )
 
 
@@ -186,7 +196,9 @@ def share_table(
     points: DataFrame, width_km: float = 0.3, baseline_year: int = BASELINE_YEAR, more_than: int = 4
 ) -> DataFrame:
     """Cells of one width with more than ``more_than`` new addresses, the new share, and the ring."""
+    q, h = cell_size(width_km)
+    one = (HexLevel(0, float(width_km), "", q, h, 0),)
     slim = project_points(points.select("year_added", "latitude", "longitude"))
-    tagged = tag_points(slim, width_km, pid=None)
+    tagged = tag_levels(slim, one)
     kept = min_new_filter(new_share(period_counts(tagged, baseline_year)), more_than)
     return cell_geometry_at(kept, width_km).select("x", "y", "count_baseline", "count_new", "percent", "ring")

@@ -20,9 +20,9 @@ from hexgrowth.functions.hexgrid import (
     as_long,
     cell_size,
     decode_hex_pid,
-    hex_anchor,
     hex_pid,
     levels_array,
+    with_hex_anchors,
 )
 
 
@@ -58,7 +58,7 @@ def tag_points(
     """Add the anchor of the hexagon of ``width_km`` strictly containing each projected point, and its id."""
     q, h = cell_size(width_km)
     tmp = "__anchor"
-    out = df.withColumn(tmp, hex_anchor(F.col(px), F.col(py), q, h))
+    out = with_hex_anchors(df, px, py, {tmp: (q, h)})
     out = out.withColumns({x: F.col(f"{tmp}.x"), y: F.col(f"{tmp}.y")}).drop(tmp)
     if pid:
         out = out.withColumn(pid, hex_pid(F.col(x), F.col(y)))
@@ -70,25 +70,35 @@ def tag_levels(
     levels: tuple[HexLevel, ...] = DEFAULT_LEVELS,
     px: str = "px",
     py: str = "py",
-    keep_size: bool = False,
 ) -> DataFrame:
-    """One row per input row and level, with ``level``, ``x``, ``y`` (NULL when on an edge or invalid)."""
+    """One row per input row and level, with ``level``, ``x``, ``y`` (NULL when on an edge or invalid).
+
+    ``inline`` fans each point out to the levels first, so each output row
+    runs one staged tag with that level's cell size: the generated code per
+    row stays small enough for the JIT however many levels there are.  Drop
+    untagged rows after aggregating, with a test on an aggregate such as
+    ``count(x) > 0`` (see :func:`hexgrowth.operators.growth.cell_counts`): a
+    filter on ``x`` itself is pushed below the staged projections.
+    """
     fanned = df.select("*", F.inline(levels_array(levels)))
-    anchor = hex_anchor(F.col(px), F.col(py), F.col("q"), F.col("h"))
-    out = fanned.withColumn("__anchor", anchor).withColumns({"x": F.col("__anchor.x"), "y": F.col("__anchor.y")})
-    out = out.drop("__anchor")
-    return out if keep_size else out.drop("q", "h")
+    out = with_hex_anchors(fanned, px, py, {"__anchor": (F.col("q"), F.col("h"))})
+    out = out.withColumns({"x": F.col("__anchor.x"), "y": F.col("__anchor.y")})
+    return out.drop("__anchor", "q", "h")
 
 
 def tag_wide(
     df: DataFrame, levels: tuple[HexLevel, ...] = DEFAULT_LEVELS, px: str = "px", py: str = "py"
 ) -> DataFrame:
-    """Add one ``hex_pid_<label>`` id column per level, in a single projection (no pivot, no shuffle)."""
-    cols = {}
-    for lv in levels:
-        a = hex_anchor(F.col(px), F.col(py), lv.q, lv.h)
-        cols[lv.column] = hex_pid(a["x"], a["y"])
-    return df.withColumns(cols)
+    """Add one ``hex_pid_<label>`` id column per level, in staged projections (no pivot, no shuffle).
+
+    All levels sit side by side in one generated method; on a large level
+    list set ``spark.sql.codegen.hugeMethodLimit`` to 8000 so Spark runs such
+    a stage as split, JIT-compiled projections instead.
+    """
+    anchors = {f"__a_{lv.level}": (lv.q, lv.h) for lv in levels}
+    out = with_hex_anchors(df, px, py, anchors)
+    cols = {lv.column: hex_pid(F.col(f"__a_{lv.level}.x"), F.col(f"__a_{lv.level}.y")) for lv in levels}
+    return out.withColumns(cols).drop(*anchors)
 
 
 def encode_cell_ids(df: DataFrame, x: str = "x", y: str = "y", pid: str = "hex_pid") -> DataFrame:
@@ -122,34 +132,44 @@ def strictly_inside(px: Column, py: Column, ax: Column, ay: Column, q, h) -> Col
     return cond
 
 
-def with_search_anchor(df: DataFrame, px: str, py: str, q, h, out: str) -> DataFrame:
-    """Add ``out``: ``struct<x, y>`` found by testing the 18 hexagons around the point rounded to whole metres.
+#: The 18 candidates around a point: column step ``a``, row step ``b`` and lattice ``s`` (0 or the shifted one).
+CANDIDATE_STEPS = tuple((a, b, s) for a in (-1, 0, 1) for b in (-1, 0, 1) for s in (0, 1))
 
-    This is the candidate search that the closed form of :func:`hex_anchor`
-    replaces, kept as an independent check of it.  The window origin
-    ``(i, j)`` is staged in its own columns so each candidate test stays small.
+
+def search_candidates(df: DataFrame, px: str, py: str, q, h) -> DataFrame:
+    """One row per input row and nearby hexagon: ``cx, cy`` anchor, ``candidate`` index and ``inside``.
+
+    The candidate search that the closed form of :func:`hex_anchor` replaces,
+    kept as an independent check of it.  The 18 candidates sit around the
+    point rounded to whole metres; ``inside`` is true for the one whose open
+    hexagon holds the unrounded point, if any.  It is a join of every point
+    with a literal candidate table, done by ``inline`` next to the point, so
+    there is no shuffle, and the containment test refers to the generator's
+    output, so it stays above the generator and runs in generated code.
     """
     q, h = as_long(q), as_long(h)
+    steps = F.array(
+        *[
+            F.struct(F.lit(k).alias("candidate"), F.lit(a).alias("__a"), F.lit(b).alias("__b"), F.lit(s).alias("__s"))
+            for k, (a, b, s) in enumerate(CANDIDATE_STEPS)
+        ]
+    )
     staged = df.withColumns(
         {
             "__i": F.floor((F.bround(F.col(px), 0) - F.lit(ORIGIN_X)) / (q * 6)),
             "__j": F.floor((F.bround(F.col(py), 0) - F.lit(ORIGIN_Y)) / (h * 2)),
         }
     )
-    i, j = F.col("__i"), F.col("__j")
-    hits = []
-    for a in (-1, 0, 1):
-        for b in (-1, 0, 1):
-            for s in (0, 1):
-                ax = F.lit(ORIGIN_X) + q * 6 * (i + a) + q * (3 * s)
-                ay = F.lit(ORIGIN_Y) + h * 2 * (j + b) + h * s
-                inside = strictly_inside(F.col(px), F.col(py), ax, ay, q, h)
-                hits.append(F.when(inside, F.struct(ax.alias("x"), ay.alias("y"))))
-    return staged.withColumn(out, F.coalesce(*hits)).drop("__i", "__j")
+    fanned = staged.select("*", F.inline(steps))
+    cx = F.lit(ORIGIN_X) + q * 6 * (F.col("__i") + F.col("__a")) + q * 3 * F.col("__s")
+    cy = F.lit(ORIGIN_Y) + h * 2 * (F.col("__j") + F.col("__b")) + h * F.col("__s")
+    out = fanned.withColumns({"cx": cx.cast("long"), "cy": cy.cast("long")})
+    out = out.withColumn("inside", F.coalesce(strictly_inside(F.col(px), F.col(py), F.col("cx"), F.col("cy"), q, h), F.lit(False)))
+    return out.drop("__i", "__j", "__a", "__b", "__s")
 
 
 def containment_join(df: DataFrame, width_km: float = 0.3, px: str = "px", py: str = "py") -> DataFrame:
-    """Rows whose projected point lies strictly inside one of its 18 nearby hexagons, with that anchor."""
+    """Rows whose projected point lies strictly inside one of its 18 nearby hexagons, with that anchor ``x, y``."""
     q, h = cell_size(width_km)
-    out = with_search_anchor(df, px, py, q, h, "__hit").filter(F.col("__hit").isNotNull())
-    return out.withColumns({"x": F.col("__hit.x"), "y": F.col("__hit.y")}).drop("__hit")
+    hits = search_candidates(df, px, py, q, h).filter(F.col("inside"))
+    return hits.withColumnsRenamed({"cx": "x", "cy": "y"}).drop("candidate", "inside")

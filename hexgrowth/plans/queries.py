@@ -18,11 +18,11 @@ from hexgrowth.functions.cells import ring_metres
 from hexgrowth.functions.hexgrid import (
     DEFAULT_LEVELS,
     HexLevel,
-    hex_anchor,
     hex_levels,
     level_param,
     levels_array,
     levels_frame,
+    with_hex_anchors,
 )
 from hexgrowth.functions.sql import register_sql_functions
 from hexgrowth.operators import audit, export, growth, tagging, viewport
@@ -89,7 +89,8 @@ def tag_levels_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _occupied_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     pts = tagging.project_points(geocodes(spark, tables_dir).select("latitude", "longitude"))
     tagged = tagging.tag_levels(pts, LEVELS)
-    return tagged.filter(F.col("x").isNotNull()).select("level", "x", "y").distinct()
+    cells = tagged.groupBy("level", "x", "y").agg(F.count("x").alias("__tagged"))
+    return cells.filter(F.col("__tagged") > 0).select("level", "x", "y")
 
 
 def encode_cell_ids_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,15 +120,30 @@ def containment_join_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tag_agreement_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per level: geocodes tagged by the closed form, found by the search, and disagreements."""
+    """Per level: geocodes tagged by the closed form, found by the search, and disagreements.
+
+    Every (geocode, level) row carries its closed-form anchor into the
+    18-candidate fan-out, and one aggregation per level compares them, with
+    no shuffle of points.  The open hexagons are disjoint, so a point has at
+    most one hit; a row disagrees when exactly one side has a cell or the
+    two cells differ: ``tagged - agree + searched - agree - hit_elsewhere``.
+    """
     pts = tagging.project_points(geocodes(spark, tables_dir).select("latitude", "longitude"))
     fanned = pts.select("px", "py", F.inline(levels_array(LEVELS)))
-    fanned = fanned.withColumn("closed", hex_anchor(F.col("px"), F.col("py"), F.col("q"), F.col("h")))
-    both = tagging.with_search_anchor(fanned, "px", "py", F.col("q"), F.col("h"), "searched")
-    stats = both.groupBy("level").agg(
-        F.count_if(F.col("closed").isNotNull()).alias("tagged"),
-        F.count_if(F.col("searched").isNotNull()).alias("searched"),
-        F.count_if(~F.col("closed").eqNullSafe(F.col("searched"))).alias("disagreements"),
+    fanned = with_hex_anchors(fanned, "px", "py", {"closed": (F.col("q"), F.col("h"))})
+    cands = tagging.search_candidates(fanned, "px", "py", F.col("q"), F.col("h"))
+    same = (F.col("closed.x") == F.col("cx")) & (F.col("closed.y") == F.col("cy"))
+    stats = cands.groupBy("level").agg(
+        F.count_if(F.col("closed").isNotNull() & (F.col("candidate") == 0)).alias("tagged"),
+        F.count_if(F.col("inside")).alias("searched"),
+        F.count_if(F.col("inside") & same).alias("agree"),
+        F.count_if(F.col("inside") & F.col("closed").isNotNull() & ~same).alias("elsewhere"),
+    )
+    stats = stats.select(
+        "level",
+        "tagged",
+        "searched",
+        (F.col("tagged") + F.col("searched") - F.col("agree") * 2 - F.col("elsewhere")).alias("disagreements"),
     )
     return audit.per_level(spark, stats, LEVELS).select("level", "tagged", "searched", "disagreements")
 
@@ -142,7 +158,7 @@ def cell_centre_check_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     back = centre.withColumns({"lon": lon, "lat": lat})
     px, py = project(F.col("lon"), F.col("lat"))
     back = back.withColumns({"px": px, "py": py})
-    back = back.withColumn("again", hex_anchor(F.col("px"), F.col("py"), q, h))
+    back = with_hex_anchors(back, "px", "py", {"again": (q, h)})
     same = F.col("again.x").eqNullSafe(F.col("x")) & F.col("again.y").eqNullSafe(F.col("y"))
     stats = back.groupBy("level").agg(
         F.count(F.lit(1)).alias("cells"), F.count_if(~same).alias("mismatches")
@@ -202,7 +218,7 @@ def decode_cell_ids_query(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.array(*[F.struct(F.lit(lv.level).alias("level"), F.col(lv.column).alias("hex_pid")) for lv in LEVELS])
         )
     )
-    ids = ids.filter(F.col("hex_pid").isNotNull()).distinct()
+    ids = ids.distinct().filter(F.col("hex_pid").isNotNull())
     return tagging.decode_cell_ids(ids)
 
 
@@ -274,7 +290,7 @@ def level_summary_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def period_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Baseline and post-baseline counts of every occupied 0.3 km cell."""
     pts = tagging.project_points(dated_points(spark, tables_dir).select("year_added", "latitude", "longitude"))
-    return growth.period_counts(tagging.tag_points(pts, 0.3, pid=None))
+    return growth.period_counts(tagging.tag_levels(pts, LEVELS[:1]))
 
 
 def new_share_query(spark: SparkSession, tables_dir: str) -> DataFrame:
