@@ -130,7 +130,7 @@ def unproject(px: Column, py: Column, p: AlbersParams = AUSTRALIAN_ALBERS) -> tu
     """WGS84 ``(lon, lat)`` degrees for Albers metres; longitude wrapped into [-180, 180).
 
     Latitude comes from the authalic latitude by Snyder's series (eq. 3-18),
-    which is accurate to well under a millimetre on the GRS80 ellipsoid.
+    refined by one Newton step of eq. 3-16.
     """
     x = px - F.lit(p.false_easting)
     dy = F.lit(p.rho0 + p.false_northing) - py
@@ -147,6 +147,11 @@ def unproject(px: Column, py: Column, p: AlbersParams = AUSTRALIAN_ALBERS) -> tu
     c2 = e2 / 3.0 + 31.0 * e4 / 180.0 + 517.0 * e6 / 5040.0
     c4 = 23.0 * e4 / 360.0 + 251.0 * e6 / 3780.0
     c6 = 761.0 * e6 / 45360.0
-    lat_rad = beta + F.lit(c2) * F.sin(beta * 2.0) + F.lit(c4) * F.sin(beta * 4.0) + F.lit(c6) * F.sin(beta * 6.0)
+    phi0 = beta + F.lit(c2) * F.sin(beta * 2.0) + F.lit(c4) * F.sin(beta * 4.0) + F.lit(c6) * F.sin(beta * 6.0)
+    # One Newton step of Snyder's eq. 3-16 takes the series estimate to full double precision.
+    s = F.sin(phi0)
+    w = F.lit(1.0) - F.lit(e2) * s * s
+    resid = q / F.lit(1.0 - e2) - s / w + F.log((F.lit(1.0) - F.lit(p.e) * s) / (F.lit(1.0) + F.lit(p.e) * s)) / F.lit(2.0 * p.e)
+    lat_rad = phi0 + w * w / (F.cos(phi0) * 2.0) * resid
     lon = wrap_degrees(F.lit(p.origin_lon) + F.degrees(theta / F.lit(p.n)))
     return lon, F.degrees(lat_rad)

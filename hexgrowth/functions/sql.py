@@ -69,21 +69,47 @@ FUNCTIONS = [
         " THEN hexgrowth_albers_sin(lon, sin(radians(lat))) END",
     ),
     # Albers inverse: (px, py) -> theta, beta -> (lon, lat).
+    # Latitude: series from the authalic latitude, then one Newton step.
+    (
+        "hexgrowth_lat_step",
+        "phi DOUBLE, s DOUBLE, w DOUBLE, q DOUBLE",
+        "DOUBLE",
+        f"phi + w * w / (cos(phi) * 2.0D) * (q / {_f(1.0 - P.e2)} - s / w"
+        f" + ln(({_f(1.0)} - {_f(P.e)} * s) / ({_f(1.0)} + {_f(P.e)} * s)) / {_f(2.0 * P.e)})",
+    ),
+    (
+        "hexgrowth_lat_sin",
+        "phi DOUBLE, s DOUBLE, q DOUBLE",
+        "DOUBLE",
+        f"hexgrowth_lat_step(phi, s, {_f(1.0)} - {_f(P.e2)} * s * s, q)",
+    ),
+    (
+        "hexgrowth_lat_refine",
+        "phi DOUBLE, q DOUBLE",
+        "DOUBLE",
+        "hexgrowth_lat_sin(phi, sin(phi), q)",
+    ),
     (
         "hexgrowth_unproject_tb",
-        "theta DOUBLE, beta DOUBLE",
+        "theta DOUBLE, beta DOUBLE, q DOUBLE",
         _LL,
         f"named_struct('lon', {_wrap(f'{_f(P.origin_lon)} + degrees(theta / {_f(P.n)})')},"
-        f" 'lat', degrees(beta + {_f(_C2)} * sin(beta * 2) + {_f(_C4)} * sin(beta * 4) + {_f(_C6)} * sin(beta * 6)))",
+        f" 'lat', degrees(hexgrowth_lat_refine(beta + {_f(_C2)} * sin(beta * 2) + {_f(_C4)} * sin(beta * 4)"
+        f" + {_f(_C6)} * sin(beta * 6), q)))",
+    ),
+    (
+        "hexgrowth_unproject_q",
+        "theta DOUBLE, q DOUBLE",
+        _LL,
+        f"hexgrowth_unproject_tb(theta, asin(greatest({_f(-1.0)}, least({_f(1.0)}, q / {_f(P.qp)}))), q)",
     ),
     (
         "hexgrowth_unproject_d",
         "x DOUBLE, dy DOUBLE",
         _LL,
-        "hexgrowth_unproject_tb("
+        "hexgrowth_unproject_q("
         + ("atan2(-x, -dy)" if P.n < 0 else "atan2(x, dy)")
-        + f", asin(greatest({_f(-1.0)}, least({_f(1.0)}, ({_f(P.c)} - (x * x + dy * dy) * {_f(P.n * P.n / (P.a * P.a))})"
-        f" / {_f(P.n)} / {_f(P.qp)}))))",
+        + f", ({_f(P.c)} - (x * x + dy * dy) * {_f(P.n * P.n / (P.a * P.a))}) / {_f(P.n)})",
     ),
     (
         "hexgrowth_unproject",
