@@ -25,7 +25,7 @@ from hexgrowth.functions.hexgrid import (
     with_hex_anchors,
 )
 from hexgrowth.functions.sql import register_sql_functions
-from hexgrowth.operators import audit, export, growth, tagging, viewport
+from hexgrowth.operators import audit, export, growth, release, tagging, viewport
 from hexgrowth.plans.inputs import answerable_requests, build_pyramid, dated_points, geocodes, joined_addresses
 from hexgrowth.sources.sinks import new_output_path, read_pyramid, write_geojson, write_pyramid, write_table, write_tags
 from hexgrowth.sources.tables import check_schema, read_geocodes, read_places, read_table, table_path
@@ -621,3 +621,63 @@ def hex_tag_run(
 def hex_tag_run_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The batch run with default grid options."""
     return hex_tag_run(spark, tables_dir)
+
+
+# ---------------------------------------------------------------- release merges
+
+
+def build_release_state(spark: SparkSession, points: DataFrame, state_dir: str) -> None:
+    """Store a release's wide tag table and its counts of every occupied cell under ``state_dir``.
+
+    ``points`` are joined addresses with ``year_added`` (see
+    :func:`hexgrowth.plans.inputs.dated_points`).  This is the first load
+    that :func:`release_upsert` later merges new releases into.
+    """
+    tags = tagging.tag_wide(tagging.project_points(points), LEVELS).select(
+        "gnaf_pid", "alias_principal", "year_added", "latitude", "longitude", *[lv.column for lv in LEVELS]
+    )
+    write_tags(tags, f"{state_dir}/address_hexes")
+    counts = growth.cell_counts(growth.tagged_points(points, LEVELS))
+    write_table(counts, f"{state_dir}/cell_counts", partition_by=("level",))
+
+
+def release_upsert(spark: SparkSession, tables_dir: str, state_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the release in ``tables_dir`` into the state stored by :func:`build_release_state`."""
+    return merge_release(spark, dated_points(spark, tables_dir), state_dir, out_dir)
+
+
+def merge_release(spark: SparkSession, new_points: DataFrame, state_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge a release's joined, dated addresses into the state stored by :func:`build_release_state`.
+
+    Writes a new state (tags and counts) and growth table under ``out_dir``
+    and returns the stored growth table, which equals a full rebuild.
+    The stored state is only read, so a failed merge leaves it intact and
+    can simply be run again.
+    """
+    out = out_dir or new_output_path(spark, "release")
+    old_tags = spark.read.parquet(f"{state_dir}/address_hexes")
+    old_counts = read_pyramid(spark, f"{state_dir}/cell_counts")
+    changes = release.release_changes(old_tags, new_points)
+    path = f"{out}/changes"
+    write_table(changes, path)
+    changes = spark.read.parquet(path)
+
+    # New tag table: stored rows minus the removed ones, plus the added ones, each with its multiplicity.
+    # Only changed rows are tagged; stored rows keep their ids, since an id depends only on its point.
+    tag_cols = [*release.ROW_KEY, *[lv.column for lv in LEVELS]]
+
+    def tagged_copies(rows: DataFrame) -> DataFrame:
+        copies = rows.select(*release.ROW_KEY, F.explode(F.sequence(F.lit(1), F.abs(F.col("change")))))
+        return tagging.tag_wide(tagging.project_points(copies), LEVELS).select(*tag_cols)
+
+    removed = changes.filter(F.col("change") < 0)
+    kept_rows = old_tags.select(*tag_cols)
+    if not removed.isEmpty():
+        kept_rows = kept_rows.exceptAll(tagged_copies(removed))
+    write_tags(kept_rows.unionByName(tagged_copies(changes.filter(F.col("change") > 0))), f"{out}/address_hexes")
+
+    counts = release.merge_counts(old_counts, release.count_changes(changes, LEVELS))
+    write_table(counts, f"{out}/cell_counts", partition_by=("level",))
+    stored_counts = read_pyramid(spark, f"{out}/cell_counts")
+    write_pyramid(release.pyramid_from_counts(stored_counts, LEVELS), f"{out}/address_counts")
+    return read_pyramid(spark, f"{out}/address_counts").select(*growth.PYRAMID_COLUMNS)
