@@ -8,10 +8,11 @@ computed for the cells that survive the noise filter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hexgrowth.functions.cells import ring_lon_lat, vertex_lon_lat
+from hexgrowth.functions.albers import unproject
+from hexgrowth.functions.cells import VERTEX_OFFSETS
 from hexgrowth.functions.hexgrid import DEFAULT_LEVELS, HexLevel, cell_size, level_param
 from hexgrowth.operators.tagging import project_points, tag_levels
 
@@ -114,24 +115,34 @@ def min_new_filter(df: DataFrame, more_than: int = 4) -> DataFrame:
 
 
 def _geometry_columns(df: DataFrame, q, h) -> DataFrame:
-    x = F.col("x")
-    y = F.col("y")
-    verts = vertex_lon_lat(x, y, q, h)
-    names = {}
-    for k, (lon, lat) in enumerate(verts):
-        names[f"__v{k}"] = F.struct(lon.alias("lon"), lat.alias("lat"))
-    staged = df.withColumns(names)
-    vcols = [F.col(f"__v{k}") for k in range(len(verts))]
+    """Add ``ring`` and the bounding box from the six vertices, unprojected through one ``transform``.
+
+    The plan holds a single copy of the inverse projection, applied per
+    vertex, instead of six inlined copies; this runs only on cells (after
+    the aggregation), so the per-row cost of a lambda is immaterial while the
+    generated code stays small.
+    """
+    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in VERTEX_OFFSETS])
+    x, y = F.col("x"), F.col("y")
+
+    def vertex(o: Column) -> Column:
+        lon, lat = unproject((x + q * o["dx"]).cast("double"), (y + h * o["dy"]).cast("double"))
+        return F.struct(lon.alias("lon"), lat.alias("lat"))
+
+    staged = df.withColumn("__verts", F.transform(offsets, vertex))
+    v = F.col("__verts")
+    lons = F.transform(v, lambda p: p["lon"])
+    lats = F.transform(v, lambda p: p["lat"])
     out = staged.withColumns(
         {
-            "ring": ring_lon_lat(vcols),
-            "west": F.least(*[v["lon"] for v in vcols]),
-            "south": F.least(*[v["lat"] for v in vcols]),
-            "east": F.greatest(*[v["lon"] for v in vcols]),
-            "north": F.greatest(*[v["lat"] for v in vcols]),
+            "ring": F.concat(v, F.slice(v, 1, 1)),
+            "west": F.array_min(lons),
+            "south": F.array_min(lats),
+            "east": F.array_max(lons),
+            "north": F.array_max(lats),
         }
     )
-    return out.drop(*names)
+    return out.drop("__verts")
 
 
 def cell_geometry(df: DataFrame, levels: tuple[HexLevel, ...] = DEFAULT_LEVELS) -> DataFrame:
@@ -186,10 +197,22 @@ def growth_pyramid(
 
     ``points`` needs ``year_added``, ``latitude`` and ``longitude``.  Plan:
     project, fan out to the levels, tag, partial aggregate, one exchange on
-    ``(level, x, y)``, final aggregate, metrics, threshold, then polygons.
+    ``(level, x, y)``, final aggregate, metrics, threshold, a range exchange
+    of the few kept cells for the stored layout, then polygons.
     """
     kept = suppress_noise(growth_cells(points, levels, baseline_year), base, growth)
-    return cell_geometry(kept, levels).select(*PYRAMID_COLUMNS)
+    return cell_geometry(lay_out_cells(kept), levels).select(*PYRAMID_COLUMNS)
+
+
+def lay_out_cells(cells: DataFrame) -> DataFrame:
+    """Range-partition cells on ``(level, y, x)`` so each partition is a narrow north-south band of one level.
+
+    Done before the polygons are added: the range partitioner samples its
+    input in a separate job, so anything computed below it runs twice.  The
+    anchor northing ``y`` orders cells the way latitude does, so the stored
+    files keep tight ``south``/``north`` statistics for bounding-box scans.
+    """
+    return cells.repartitionByRange("level", "y", "x")
 
 
 def share_table(

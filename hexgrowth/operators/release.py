@@ -21,7 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexgrowth.functions.hexgrid import DEFAULT_LEVELS, HexLevel
-from hexgrowth.operators.growth import BASELINE_YEAR, PYRAMID_COLUMNS, cell_geometry, growth_metrics, suppress_noise
+from hexgrowth.operators.growth import (
+    BASELINE_YEAR,
+    PYRAMID_COLUMNS,
+    cell_geometry,
+    growth_metrics,
+    lay_out_cells,
+    suppress_noise,
+)
 from hexgrowth.operators.tagging import project_points, tag_levels
 
 #: Columns identifying a stored tag row; the cell ids follow from the coordinates.
@@ -74,4 +81,4 @@ def pyramid_from_counts(
 ) -> DataFrame:
     """The growth table (kept cells with metrics and polygons) from stored counts of every occupied cell."""
     kept = suppress_noise(growth_metrics(counts.select(*COUNT_COLUMNS)), base, growth)
-    return cell_geometry(kept, levels).select(*PYRAMID_COLUMNS)
+    return cell_geometry(lay_out_cells(kept), levels).select(*PYRAMID_COLUMNS)

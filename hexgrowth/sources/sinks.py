@@ -51,14 +51,16 @@ def write_tags(df: DataFrame, path: str) -> None:
 
 
 def write_pyramid(df: DataFrame, path: str, rows_per_file: int = 2_000_000) -> None:
-    """Store growth cells partitioned by ``level``, laid out for bounding-box lookups.
-
-    Rows are range-partitioned and sorted on ``(level, south, west)``, so each
-    file and row group covers a narrow latitude band of one level: the
-    min/max statistics on ``south``/``north``/``west``/``east`` then let a
-    viewport filter skip most row groups, and the ``level`` folder is pruned.
+    """Store growth cells partitioned by ``level``, sorted for bounding-box lookups.
+
+    Cells come range-partitioned by ``(level, y, x)``
+    (:func:`hexgrowth.operators.growth.lay_out_cells`) and are sorted here on
+    ``(level, south, west)``, so each file and row group covers a narrow
+    latitude band of one level: the min/max statistics on
+    ``south``/``north``/``west``/``east`` let a viewport filter skip most row
+    groups, and the ``level`` folder is pruned.
     """
-    laid_out = df.repartitionByRange("level", "south", "west").sortWithinPartitions("level", "south", "west")
+    laid_out = df.sortWithinPartitions("level", "south", "west")
     (
         laid_out.write.mode("overwrite")
         .option("maxRecordsPerFile", rows_per_file)

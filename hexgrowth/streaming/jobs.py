@@ -83,7 +83,7 @@ def stream_growth_pyramid(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         kept = growth.suppress_noise(growth.growth_metrics(batch))
-        write_pyramid(growth.cell_geometry(kept, levels).select(*growth.PYRAMID_COLUMNS), table)
+        write_pyramid(growth.cell_geometry(growth.lay_out_cells(kept), levels).select(*growth.PYRAMID_COLUMNS), table)
 
     _run(counts.writeStream.outputMode("complete").foreachBatch(publish), f"{out}/checkpoint")
     return read_pyramid(spark, table).select(*growth.PYRAMID_COLUMNS)
