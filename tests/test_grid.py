@@ -136,3 +136,18 @@ def test_search_and_closed_form_agree(spark):
     closed = {r.gid: (r.x, r.y) for r in tagging.tag_points(df, 0.3).collect() if r.x is not None}
     searched = {r.gid: (r.x, r.y) for r in tagging.containment_join(df, 0.3).collect()}
     assert closed == searched
+
+
+def test_cell_polygon_and_bounding_box(spark):
+    from hexgrowth.operators.growth import cell_geometry
+
+    df = spark.createDataFrame([(0, 1146004, -4191794)], "level int, x long, y long")
+    row = cell_geometry(df).first()
+    expected = [(144.9575057, -37.8110932), (144.9581993, -37.8098520), (144.9598836, -37.8097143),
+                (144.9608744, -37.8108178), (144.9601808, -37.8120590), (144.9584964, -37.8121967)]
+    expected.append(expected[0])
+    assert len(row.ring) == 7
+    for p, (lon, lat) in zip(row.ring, expected):
+        assert p.lon == pytest.approx(lon, abs=1e-7)
+        assert p.lat == pytest.approx(lat, abs=1e-7)
+    assert row.west == min(p.lon for p in row.ring) and row.north == max(p.lat for p in row.ring)
