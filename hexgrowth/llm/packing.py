@@ -27,7 +27,7 @@ SHORTEST_CUT = 16
 POOL = 512
 
 #: Words whose ids a Python worker remembers, and how many it tokenises at once.
-REMEMBERED, AT_ONCE = 400_000, 2_000
+REMEMBERED, AT_ONCE = 1_000_000, 2_000
 
 PIECES = "doc_id long, start long, ids binary, loss_tokens long, doc_tokens long, sequence_id long, offset long"
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexgrowth.sources.sinks import work_root
+from hexgrowth.sources.sinks import new_output_path, work_root
 
 
 def words(text: str | None) -> list[bytes]:
@@ -44,3 +44,10 @@ def connected_groups(links: DataFrame) -> DataFrame:
         state = now
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionAll(roots)
+
+
+def written(df: DataFrame) -> DataFrame:
+    """``df`` as a table in the shared work folder, read back: Spark then knows its size when it plans a join."""
+    path = new_output_path(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
