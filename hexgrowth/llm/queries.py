@@ -12,6 +12,7 @@ from hexgrowth.llm.extraction import extract_main_text
 from hexgrowth.llm.lines import drop_repeated_lines
 from hexgrowth.llm.packing import pack_examples
 from hexgrowth.llm.quality import grade_documents
+from hexgrowth.llm.scoring import score_documents
 from hexgrowth.llm.sharding import shard_documents
 from hexgrowth.llm.simhash import simhash_groups
 from hexgrowth.llm.toxicity import score_toxicity
@@ -97,3 +98,10 @@ def benchmark_passages_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def main_text_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page's main text and its length."""
     return extract_main_text(read(spark, tables_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def language_model_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document; a fifth of the documents is held out of the training."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text", (remainder_of_id(5) != 1).alias("training"))
+    held_out = (remainder_of_id(5) == 1).alias("held_out")
+    return score_documents(docs).select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
