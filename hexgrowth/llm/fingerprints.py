@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hexgrowth.llm.edit_embedding import PLACES, digits
-from hexgrowth.llm.text import stored
 
 #: Digits in a band; two fingerprints are compared if they agree in a whole band.
 BAND = 8
@@ -51,10 +50,12 @@ def near_copies(prints: DataFrame, near: float = NEAR) -> DataFrame:
     Fingerprints that agree in a band of digits are candidates, and are verified on all digits.  Every document
     meets only the earliest of each band, so a large group of copies gives one pair per member and band.
     """
-    bands = F.transform(F.sequence(F.lit(0), F.lit(PLACES // BAND - 1)), lambda i: F.concat_ws(":", i, F.substring("fingerprint", i * BAND + 1, F.lit(BAND))))
-    banded = stored(prints.select("doc_id", "fingerprint", F.explode(bands).alias("band")))
-    first = banded.groupBy("band").agg(F.min_by(F.struct("doc_id", "fingerprint"), "doc_id").alias("first"))
-    met = banded.join(first, "band").where(F.col("doc_id") > F.col("first.doc_id"))
-    met = met.withColumn("likeness", likeness(F.col("fingerprint"), F.col("first.fingerprint"))).where(F.col("likeness") >= near)
-    best = F.max_by(F.struct(F.col("first.doc_id").alias("copy_of"), "likeness"), F.struct("likeness", -F.col("first.doc_id")))
+    bands = [F.xxhash64(F.lit(i), F.substring("fingerprint", i * BAND + 1, BAND)) for i in range(PLACES // BAND)]
+    banded = prints.select("doc_id", F.explode(F.array(*bands)).alias("band"))
+    first = banded.groupBy("band").agg(F.min("doc_id").alias("copy_of"), F.count("*").alias("n")).where("n > 1")
+    met = banded.join(first, "band").where("doc_id > copy_of").select("doc_id", "copy_of").distinct()
+    met = met.join(prints.select("doc_id", "fingerprint"), "doc_id")
+    met = met.join(prints.select(F.col("doc_id").alias("copy_of"), F.col("fingerprint").alias("first")), "copy_of")
+    met = met.withColumn("likeness", likeness(F.col("fingerprint"), F.col("first"))).where(F.col("likeness") >= near)
+    best = F.max_by(F.struct("copy_of", "likeness"), F.struct("likeness", -F.col("copy_of")))
     return met.groupBy("doc_id").agg(best.alias("best")).select("doc_id", "best.*")
