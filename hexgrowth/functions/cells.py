@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hexgrowth.functions.albers import AUSTRALIAN_ALBERS, AlbersParams, unproject
 from hexgrowth.functions.hexgrid import RING_OFFSETS
 
 #: The six distinct vertices (the ring repeats the first one to close).
@@ -26,20 +25,3 @@ def ring_metres(x: Column, y: Column, q: Column, h: Column) -> Column:
             for dx, dy in RING_OFFSETS
         ]
     )
-
-
-def vertex_lon_lat(
-    x: Column, y: Column, q: Column, h: Column, p: AlbersParams = AUSTRALIAN_ALBERS
-) -> list[tuple[Column, Column]]:
-    """``(lon, lat)`` of the six distinct vertices of the hexagon at ``(x, y)``."""
-    out = []
-    for dx, dy in VERTEX_OFFSETS:
-        vx = (x + q * dx).cast("double")
-        vy = (y + h * dy).cast("double")
-        out.append(unproject(vx, vy, p))
-    return out
-
-
-def ring_lon_lat(vertices: list[Column]) -> Column:
-    """Closed ``array<struct<lon, lat>>`` from six vertex struct columns."""
-    return F.array(*vertices, vertices[0])

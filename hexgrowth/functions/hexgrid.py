@@ -148,29 +148,6 @@ def as_long(v) -> Column:
     return v.cast("long") if isinstance(v, Column) else F.lit(int(v)).cast("long")
 
 
-def hex_anchor(px: Column, py: Column, q, h) -> Column:
-    """``struct<x, y>`` west vertex of the hexagon strictly containing ``(px, py)``; NULL on an edge.
-
-    Closed form: pick the anchor column ``c`` of width ``3q`` left of the
-    point, the row of that column's lattice whose band ``[y - h, y + h)``
-    holds the point, step one column west when the point lies beyond the
-    hexagon's western slanted edges, then test strict containment.
-    ``q`` and ``h`` may be Python ints or integer columns.
-
-    As one expression this repeats its intermediate terms; inside a
-    projection Spark evaluates the shared terms once, but a filter on the
-    result would re-expand them.  :func:`with_hex_anchors` stages the same
-    arithmetic through projections and is what the DataFrame jobs use.
-    """
-    q = as_long(q)
-    h = as_long(h)
-    c = _column_index(px, q)
-    xa, ya = _column_anchor(c, py, q, h)
-    west = _is_west(px, py, xa, ya, q, h)
-    x1, y1 = _step_west(py, xa, ya, west, q, h)
-    return _inside_or_null(px, py, x1, y1, q, h)
-
-
 def _column_index(px: Column, q: Column) -> Column:
     return F.floor((px - F.lit(ORIGIN_X)) / (q * 3))
 
@@ -199,7 +176,7 @@ def _inside_or_null(px: Column, py: Column, x1: Column, y1: Column, q: Column, h
 def with_hex_anchors(df: DataFrame, px: str, py: str, targets: dict[str, tuple]) -> DataFrame:
     """Add one ``struct<x, y>`` anchor column per entry of ``targets`` (name -> ``(q, h)``).
 
-    The closed form of :func:`hex_anchor`, staged through four projections
+    The closed form of the containing cell, staged through four projections
     so every intermediate is computed once per row and each generated method
     stays small, however many resolutions are tagged side by side.  ``q`` and
     ``h`` are Python ints or integer columns of ``df``.

@@ -112,11 +112,6 @@ def decode_cell_ids(df: DataFrame, pid: str = "hex_pid", x: str = "x", y: str =
     return df.withColumns({x: a, y: b})
 
 
-def lattice_offsets(q: int, h: int) -> tuple[tuple[int, int], ...]:
-    """Anchor offsets of the two interleaved lattices: ``(0, 0)`` and ``(3q, h)``."""
-    return ((0, 0), (3 * q, h))
-
-
 def strictly_inside(px: Column, py: Column, ax: Column, ay: Column, q, h) -> Column:
     """True when the point lies in the open hexagon anchored at ``(ax, ay)`` (all edges, strictly)."""
     q, h = as_long(q), as_long(h)
@@ -139,7 +134,7 @@ CANDIDATE_STEPS = tuple((a, b, s) for a in (-1, 0, 1) for b in (-1, 0, 1) for s
 def search_candidates(df: DataFrame, px: str, py: str, q, h) -> DataFrame:
     """One row per input row and nearby hexagon: ``cx, cy`` anchor, ``candidate`` index and ``inside``.
 
-    The candidate search that the closed form of :func:`hex_anchor` replaces,
+    The candidate search that the closed form of :func:`with_hex_anchors` replaces,
     kept as an independent check of it.  The 18 candidates sit around the
     point rounded to whole metres; ``inside`` is true for the one whose open
     hexagon holds the unrounded point, if any.  It is a join of every point

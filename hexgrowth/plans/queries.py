@@ -478,22 +478,23 @@ def viewport_cells_query(
     return hits.select("level", "x", "y", "percent", "difference")
 
 
-def _pairs(spark: SparkSession, tables_dir: str, requests: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    pyr = build_pyramid(spark, tables_dir)
-    req = requests if requests is not None else answerable_requests(spark, tables_dir, LEVELS)
-    return viewport.viewport_join(pyr, req, LEVELS, cell_rows=pyr.count()), req
-
-
-def viewport_join_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every answerable request paired with every growth cell it shows."""
-    pairs, _ = _pairs(spark, tables_dir)
+def viewport_join_query(spark: SparkSession, tables_dir: str, cells: DataFrame | None = None) -> DataFrame:
+    """Every answerable request paired with every growth cell it shows; ``cells`` is a stored growth table, built if not given."""
+    cells = cells if cells is not None else build_pyramid(spark, tables_dir)
+    pairs = viewport.viewport_join(cells, answerable_requests(spark, tables_dir, LEVELS), LEVELS)
     return pairs.select("viewport_id", "level", "x", "y")
 
 
-def feature_collections_query(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """One FeatureCollection per answered request; written as gzip text, rejected requests set aside."""
-    pairs, req = _pairs(spark, tables_dir)
-    feats = export.geojson_features(pairs, F.col("decimal_places")).select("viewport_id", "x", "y", "feature")
+def feature_collections_query(
+    spark: SparkSession, tables_dir: str, path: str | None = None, cells: DataFrame | None = None
+) -> DataFrame:
+    """One FeatureCollection per answered request; written as gzip text, rejected requests set aside.
+
+    ``cells`` is a stored growth table, built if not given.
+    """
+    cells = cells if cells is not None else build_pyramid(spark, tables_dir)
+    req = answerable_requests(spark, tables_dir, LEVELS)
+    feats = export.match_features(cells, viewport.viewport_join(cells, req, LEVELS), req)
     docs = export.feature_collections(feats, req.select("viewport_id", "level", "decimal_places"))
     path = path or new_output_path(spark, "feature_collections")
     write_table(docs, path + "/table")
@@ -503,10 +504,10 @@ def feature_collections_query(spark: SparkSession, tables_dir: str, path: str |
     return stored
 
 
-def viewport_choropleth_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How the map draws every feature returned to every request."""
-    pairs, _ = _pairs(spark, tables_dir)
-    return export.viewport_choropleth(pairs)
+def viewport_choropleth_query(spark: SparkSession, tables_dir: str, cells: DataFrame | None = None) -> DataFrame:
+    """How the map draws every feature returned to every request; ``cells`` is a stored growth table, built if not given."""
+    cells = cells if cells is not None else build_pyramid(spark, tables_dir)
+    return export.viewport_choropleth(viewport.viewport_join(cells, answerable_requests(spark, tables_dir, LEVELS), LEVELS))
 
 
 # ---------------------------------------------------------------- named places
@@ -563,7 +564,8 @@ def _place_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def place_viewports_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standard requests around every named place at zooms 4-15, with the cells each shows."""
     req = _place_requests(spark, tables_dir)
-    pairs, _ = _pairs(spark, tables_dir, req.select("viewport_id", "zoom", "level", "west", "south", "east", "north"))
+    boxes = req.select("viewport_id", "zoom", "level", "west", "south", "east", "north")
+    pairs = viewport.viewport_join(build_pyramid(spark, tables_dir), boxes, LEVELS)
     counts = pairs.groupBy("viewport_id").agg(F.count(F.lit(1)).alias("feature_count"))
     out = req.join(counts, "viewport_id", "left")
     return out.select(

@@ -7,7 +7,6 @@ to the shared folder named by ``spark.checkpoint.dir`` unless a path is given.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -15,6 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Columns of the stored growth table; ``level`` comes from its folders.
+PYRAMID_SCHEMA = (
+    "level int, x long, y long, count_baseline long, count_current long, difference long, percent long, "
+    "ring array<struct<lon: double, lat: double>>, west double, south double, east double, north double"
+)
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for stored tables and stream checkpoints: ``spark.checkpoint.dir``.
 
@@ -70,19 +76,11 @@ def write_pyramid(df: DataFrame, path: str, rows_per_file: int = 2_000_000) -> N
 
 
 def read_pyramid(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored growth table back with ``level`` as an int column first."""
-    df = spark.read.parquet(path)
-    cols = ["level"] + [c for c in df.columns if c != "level"]
-    return df.select(F.col("level").cast("int").alias("level"), *cols[1:])
+    """Read a stored growth table back with ``level`` first; a table without kept cells has no rows."""
+    df = spark.read.schema(PYRAMID_SCHEMA).parquet(path)
+    return df.select("level", *[c for c in df.columns if c != "level"])
 
 
 def write_geojson(df: DataFrame, path: str, column: str, compression: str = "gzip") -> None:
     """Write one GeoJSON document per line as compressed text."""
     df.select(F.col(column).alias("value")).write.mode("overwrite").option("compression", compression).text(path)
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path of a ``file:`` or plain path, else ``None``."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path if os.path.isabs(path) else None

@@ -109,17 +109,17 @@ def stream_feature_collections(
     """
     out = out_dir or new_output_path(spark, "stream_viewports")
     cells = build_pyramid(spark, tables_dir, f"{out}/growth", levels)
-    cell_rows = cells.count()
     requests = viewport.distinct_requests(read_stream(spark, tables_dir, "viewports"))
 
     def answer(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         rejected = viewport.rejected_viewports(batch)
         write_table(rejected, f"{out}/rejected/batch_id={batch_id}")
         req = viewport.viewport_precision(viewport.viewport_levels(viewport.answerable(batch), levels))
-        pairs = viewport.viewport_join(cells, req, levels, cell_rows=cell_rows)
-        feats = export.geojson_features(pairs, F.col("decimal_places")).select("viewport_id", "x", "y", "feature")
+        feats = export.match_features(cells, viewport.viewport_join(cells, req, levels), req)
         docs = export.feature_collections(feats, req.select("viewport_id", "level", "decimal_places"))
         write_table(docs, f"{out}/answers/batch_id={batch_id}")
+        batch.unpersist()
 
     _run(requests.writeStream.foreachBatch(answer), f"{out}/checkpoint")
     return _read_batches(spark, f"{out}/answers", ANSWER_SCHEMA)
