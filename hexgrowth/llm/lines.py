@@ -1,8 +1,8 @@
 """Removing lines that repeat, exactly or but for one word, across a corpus; the earliest copy stays.
 
 Lines one word apart are found by a deletion-neighbourhood join: each line gives the hashes of itself and of itself
-without each word, and lines with an equal hash are compared.  To keep the number of hashes small, only lines that
-share their first or last half with another line take part: a single edit leaves one of the halves as it was.
+without each word, and lines with an equal hash are compared.  A single edit leaves one half of a line as it was.  So
+only lines that share a half with another line take part, and only the words outside that half are left out.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexgrowth.llm.text import stored, words
+from hexgrowth.llm.text import words, written
 
 #: Shorter lines always stay: headings, list marks and single words say nothing about copying.
 SHORTEST = 4
@@ -29,21 +29,33 @@ def hashed(parts: list[bytes], *seed: int) -> int:
 
 
 def halves(line: list[bytes]) -> list[int]:
-    """Hashes of the halves that a line shares with any line one word away: for its own length and one word less."""
+    """Hashes of the halves that a line shares with any line one word away.
+
+    First those that a line as long shares, or one with a word more; then those that a line with a word less shares.
+    """
     found = []
     for n in (len(line), len(line) - 1):
         found += [hashed(line[: n // 2], n, 0), hashed(line[len(line) - (n - n // 2) :], n, 1)]
     return found
 
 
-def neighbourhood(line: list[bytes]) -> list[tuple[int, bool]]:
-    """Hashed variants ``(variant, whole)`` of a line within one edit.
+#: The line itself, among the variants that are wanted of it; bits 0 to 3 stand for the halves that others share.
+WHOLE = 16
+
+
+def neighbourhood(line: list[bytes], wanted: int) -> list[tuple[int, bool]]:
+    """Hashed variants ``(variant, whole)`` of a line within one edit outside the halves that it shares.
 
     Lines that differ in the word at one place share the hash of the rest with that place.  A line with one word
     more shares the hash of its rest with the whole shorter line.
     """
-    rests = [line[:i] + line[i + 1 :] for i in range(len(line))]
-    return [(hashed(line), True), *((v, False) for v in {hashed(r) for r in rests}), *((hashed(r, i + 1), False) for i, r in enumerate(rests))]
+    n = len(line)
+    half, less = n // 2, (n - 1) // 2
+    outside = (range(half, n), range(half), range(less, n), range(less + 1))
+    replaced, deleted = ({i for k in ks if wanted >> k & 1 for i in outside[k]} for ks in ((0, 1), (2, 3)))
+    found = [(hashed(line[:i] + line[i + 1 :], i + 1), False) for i in sorted(replaced)]
+    found += [(v, False) for v in sorted({hashed(line[:i] + line[i + 1 :]) for i in deleted})]
+    return found + [(hashed(line), True)] * (wanted >= WHOLE)
 
 
 def one_edit(a: list[bytes], b: list[bytes]) -> bool:
@@ -78,33 +90,40 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                         parts.append(halves(ws) if len(ws) >= SHORTEST_NEAR else [])
             yield batch({"doc_id": (ids, pa.int64()), "line": (lines, pa.int32()), "key": (keys, pa.binary()), "halves": (parts, pa.list_(pa.int64()))})
 
-    lines = stored(texts.mapInArrow(split, "doc_id long, line int, key binary, halves array<long>"))
+    lines = written(texts.mapInArrow(split, "doc_id long, line int, key binary, halves array<long>"))
     place = F.struct("doc_id", "line")
-    firsts = stored(lines.groupBy("key").agg(F.min(place).alias("at"), F.first("halves").alias("halves")))
+    firsts = written(lines.groupBy("key").agg(F.min(place).alias("at"), F.first("halves").alias("halves")))
     copies = lines.join(firsts.select("key", "at"), "key").where(place != F.col("at")).select("doc_id", "line")
 
-    parts = firsts.select(F.explode(F.array_distinct("halves")).alias("half"), "at")
-    shared = parts.groupBy("half").count().where("count > 1").select("half")
-    near = parts.join(shared, "half").select("at.*").distinct().groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
+    parts = firsts.select("at", F.posexplode("halves").alias("k", "half"))
+    shared = parts.groupBy("half").agg(F.count_if(F.col("k") < 2).alias("short"), F.count_if(F.col("k") >= 2).alias("long"))
+    shared = shared.where("short > 1 OR short > 0 AND long > 0")
+    wanted = F.when((F.col("k") >= 2) | (F.col("short") > 1), F.expr("shiftleft(1, k)")).otherwise(0)
+    wanted = wanted.bitwiseOR(F.when((F.col("k") < 2) & (F.col("long") > 0), WHOLE).otherwise(0))
+    near = parts.join(shared, "half").groupBy("at").agg(F.bit_or(wanted).alias("wanted"))
+    near = near.groupBy("at.doc_id").agg(F.collect_list(F.struct("at.line", "wanted")).alias("lines"))
+    near = written(near)  # its size then tells Spark whether the texts need a shuffle to meet it
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            ids, lines, found = [], [], []
-            for doc_id, text, wanted in zip(rows.column(0).to_pylist(), rows.column(1), rows.column(2).to_pylist()):
+            ids, lines, wanted, found = [], [], [], []
+            for doc_id, text, picked in zip(rows.column(0).to_pylist(), rows.column(1), rows.column(2).to_pylist()):
                 every = text.as_py().split("\n")
-                ids += [doc_id] * len(wanted)
-                lines += wanted
-                found += [every[i] for i in wanted]
-            yield batch({"doc_id": (ids, pa.int64()), "line": (lines, pa.int32()), "text": (found, pa.string())})
+                for c in picked:
+                    ids.append(doc_id)
+                    lines.append(c["line"])
+                    wanted.append(c["wanted"])
+                    found.append(every[c["line"]])
+            yield batch({"doc_id": (ids, pa.int64()), "line": (lines, pa.int32()), "wanted": (wanted, pa.int32()), "text": (found, pa.string())})
 
-    near = stored(texts.join(near, "doc_id").mapInArrow(chosen, "doc_id long, line int, text string"))
+    near = written(texts.join(near, "doc_id").mapInArrow(chosen, "doc_id long, line int, wanted int, text string"))
 
     def vary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             for at in range(0, rows.num_rows, 1000):
                 part = rows.slice(at, 1000)
-                out = [(v, w, d, n) for d, n, t in zip(*(c.to_pylist() for c in part.columns)) for v, w in neighbourhood(words(t))]
-                variant, whole, ids, lines = map(list, zip(*out))
+                out = [(v, w, d, n) for d, n, k, t in zip(*(c.to_pylist() for c in part.columns)) for v, w in neighbourhood(words(t), k)]
+                variant, whole, ids, lines = map(list, zip(*out)) if out else ([], [], [], [])
                 yield batch({"variant": (variant, pa.int64()), "whole": (whole, pa.bool_()), "doc_id": (ids, pa.int64()), "line": (lines, pa.int32())})
 
     variants = near.mapInArrow(vary, "variant long, whole boolean, doc_id long, line int")
@@ -121,7 +140,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         for rows in batches:
             yield rows.select([0, 1]).filter(pa.array([one_edit(words(a), words(b)) for a, b in zip(*(c.to_pylist() for c in rows.columns[2:]))], pa.bool_()))
 
-    pairs = pairs.join(near, ["doc_id", "line"]).join(other, ["doc_id_2", "line_2"]).select("doc_id", "line", "text", "text_2")
+    pairs = pairs.join(near.drop("wanted"), ["doc_id", "line"]).join(other, ["doc_id_2", "line_2"]).select("doc_id", "line", "text", "text_2")
     return copies.unionAll(pairs.mapInArrow(verify, "doc_id long, line int").distinct())
 
 
@@ -130,11 +149,11 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     No document is dropped: one whose lines all go has an empty text.  NULL texts stay NULL, with no lines.
     """
-    gone = repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("line").alias("_gone"))
+    gone = written(repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("line").alias("_gone")))
     every = F.split("text", "\n")
     kept = F.filter(every, lambda x, i: ~F.array_contains("_gone", i))
     return (
-        docs.join(gone, "doc_id", "left")
+        docs.join(gone.hint("merge"), "doc_id", "left")  # both grow with the corpus
         .withColumn("lines_dropped", F.coalesce(F.size("_gone"), F.lit(0)).cast("long"))
         .withColumn("lines_dropped", F.greatest("lines_dropped", F.lit(0)))
         .withColumn("lines_kept", (F.coalesce(F.when(F.col("text").isNotNull(), F.size(every)), F.lit(0)) - F.col("lines_dropped")).cast("long"))

@@ -100,6 +100,19 @@ def test_repeated_lines_equal_brute_force(docs, none):
     assert drop_repeated_lines(none).count() == 0
 
 
+def test_lines_with_an_edit_at_any_place(spark):
+    rows = []
+    for n in (10, 11, 12):
+        line = sentence(900 + n, n).split(" ")
+        for i in range(n):
+            rows += [line[:i] + ["other", str(i)] + line[i + 1 :], line[:i] + line[i + 1 :], line[:i] + ["new"] + line[i:], line[:i] + ["x"] + line[i + 1 :]]
+        rows.append(line)
+    random.Random(5).shuffle(rows)
+    gone = {i for i, w in enumerate(rows) if any(w == v or min(len(w), len(v)) >= 10 and one_edit(w, v) for v in rows[:i])}
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(rows)], "doc_id long, text string")
+    assert {r.doc_id for r in repeated_lines(docs).collect()} == gone
+
+
 def test_fingerprints(docs, none):
     prints = with_fingerprints(docs, fingerprint="text")
     by_id = {r.doc_id: r.fingerprint for r in prints.collect()}
