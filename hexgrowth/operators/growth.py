@@ -81,10 +81,14 @@ def growth_metrics(df: DataFrame) -> DataFrame:
     )
 
 
+def noise_threshold(base: int = 1, growth: int = 4) -> Column:
+    """``base * growth^level``: differences up to it may come from renamed addresses."""
+    return (F.lit(base) * F.pow(F.lit(float(growth)), F.col("level").cast("double"))).cast("long")
+
+
 def suppress_noise(df: DataFrame, base: int = 1, growth: int = 4) -> DataFrame:
-    """Keep cells whose difference strictly exceeds ``base * growth^level`` (hides renamed addresses)."""
-    threshold = (F.lit(base) * F.pow(F.lit(float(growth)), F.col("level").cast("double"))).cast("long")
-    return df.filter(F.col("difference") > threshold)
+    """Keep cells whose difference strictly exceeds the level's :func:`noise_threshold`."""
+    return df.filter(F.col("difference") > noise_threshold(base, growth))
 
 
 def period_counts(tagged: DataFrame, baseline_year: int = BASELINE_YEAR) -> DataFrame:

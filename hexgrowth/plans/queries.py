@@ -25,7 +25,7 @@ from hexgrowth.functions.hexgrid import (
     with_hex_anchors,
 )
 from hexgrowth.functions.sql import register_sql_functions
-from hexgrowth.operators import audit, export, growth, release, tagging, viewport
+from hexgrowth.operators import audit, export, growth, release, reports, tagging, viewport
 from hexgrowth.plans.inputs import answerable_requests, build_pyramid, dated_points, geocodes, joined_addresses
 from hexgrowth.sources.sinks import new_output_path, read_pyramid, write_geojson, write_pyramid, write_table, write_tags
 from hexgrowth.sources.tables import check_schema, read_geocodes, read_places, read_table, table_path
@@ -272,19 +272,16 @@ def count_conservation_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def level_summary_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per level: occupied and kept cells, kept totals, and tagged points."""
     cells = growth.growth_cells(dated_points(spark, tables_dir), LEVELS)
-    occ = cells.groupBy("level").agg(
-        F.count(F.lit(1)).alias("occupied"), F.sum("count_current").cast("long").alias("points")
+    kept = F.col("difference") > growth.noise_threshold()
+    stats = cells.groupBy("level").agg(
+        F.count(F.lit(1)).alias("occupied"),
+        F.count_if(kept).alias("kept"),
+        F.sum(F.when(kept, F.col("difference"))).alias("kept_difference"),
+        F.count_if(kept & (F.col("count_baseline") == 0)).alias("kept_zero_baseline"),
+        F.count_if(kept & (F.col("x") < 0)).alias("kept_negative_x"),
+        F.sum("count_current").alias("points"),
     )
-    kept = growth.suppress_noise(cells).groupBy("level").agg(
-        F.count(F.lit(1)).alias("kept"),
-        F.sum("difference").cast("long").alias("kept_difference"),
-        F.count_if(F.col("count_baseline") == 0).alias("kept_zero_baseline"),
-        F.count_if(F.col("x") < 0).alias("kept_negative_x"),
-    )
-    out = audit.per_level(spark, occ, LEVELS).join(audit.per_level(spark, kept, LEVELS), "level")
-    return out.select(
-        "level", "occupied", "kept", "kept_difference", "kept_zero_baseline", "kept_negative_x", "points"
-    ).orderBy("level")
+    return audit.per_level(spark, stats, LEVELS)
 
 
 def period_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -315,6 +312,39 @@ def preview_cells_query(spark: SparkSession, tables_dir: str, n: int = 1000) ->
     return share.orderBy("x", "y").limit(n).select("x", "y", "count_baseline", "count_new", "percent")
 
 
+# ---------------------------------------------------------------- growth reports
+
+
+def growth_by_year_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cell at every level, the addresses added in each year after the baseline."""
+    return reports.growth_by_year(dated_points(spark, tables_dir), LEVELS)
+
+
+def tag_histogram_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per level, how many cells hold how many addresses, and how many of them the noise filter keeps."""
+    return reports.tag_histogram(growth.growth_cells(dated_points(spark, tables_dir), LEVELS))
+
+
+def locality_growth_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Growth of every locality, with the day that added most addresses, which gives away renamed ones."""
+    detail = read_table(spark, tables_dir, "address_detail", ["address_detail_pid", "locality_pid", "date_created"])
+    return reports.locality_growth(detail, read_table(spark, tables_dir, "address_principals", ["gnaf_pid", "locality_name"]))
+
+
+def net_growth_query(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Growth of every cell with retired addresses in its baseline; stored, replacing a table at ``path``."""
+    path = path or new_output_path(spark, "net_growth")
+    cells = reports.net_growth(dated_points(spark, tables_dir), read_table(spark, tables_dir, "retired_addresses"), LEVELS)
+    write_table(cells, path)
+    return spark.read.schema(cells.schema).parquet(path)
+
+
+def cell_views_query(spark: SparkSession, tables_dir: str, cells: DataFrame | None = None) -> DataFrame:
+    """How often the map showed each growth cell; ``cells`` is a stored growth table, built if not given."""
+    cells = cells if cells is not None else build_pyramid(spark, tables_dir)
+    return reports.cell_views(cells, viewport.viewport_join(cells, answerable_requests(spark, tables_dir, LEVELS), LEVELS))
+
+
 # ---------------------------------------------------------------- SQL functions
 
 
@@ -373,6 +403,20 @@ def lookup_address_query(spark: SparkSession, tables_dir: str, gnaf_pid: str | N
     return tagged.select("gid", "gnaf_pid", "alias_principal", "address", "hex_pid", "latitude", "longitude")
 
 
+def lookup_street_address_query(
+    spark: SparkSession, tables_dir: str, address: str | None = None, locality_name: str | None = None
+) -> DataFrame:
+    """Geocodes with exactly this street address and locality, and their 0.3 km cell; by default those of the smallest gid."""
+    g = geocodes(spark, tables_dir, ("gnaf_pid", "alias_principal", "address", "locality_name"))
+    if address is None:
+        first = g.filter(F.col("locality_name").isNotNull()).orderBy("gid").select("address", "locality_name").first()
+        address, locality_name = first or (None, None)
+    hit = g.filter((F.col("address") == F.lit(address)) & (F.col("locality_name") == F.lit(locality_name)))
+    return tagging.tag_points(tagging.project_points(hit), 0.3).select(
+        "gid", "gnaf_pid", "alias_principal", "address", "locality_name", "hex_pid", "latitude", "longitude"
+    )
+
+
 def lookup_cell_query(
     spark: SparkSession, tables_dir: str, level: int = 0, x: int | None = None, y: int | None = None
 ) -> DataFrame:

@@ -47,6 +47,20 @@ ADDRESS_PRINCIPALS_SCHEMA = T.StructType(
     ]
 )
 
+RETIRED_ADDRESSES_SCHEMA = T.StructType(
+    [
+        T.StructField("gid", T.LongType()),
+        T.StructField("gnaf_pid", T.StringType()),
+        T.StructField("date_created", T.DateType()),
+        T.StructField("date_retired", T.DateType()),
+        T.StructField("address", T.StringType()),
+        T.StructField("locality_name", T.StringType()),
+        T.StructField("state", T.StringType()),
+        T.StructField("latitude", T.DecimalType(10, 8)),
+        T.StructField("longitude", T.DecimalType(11, 8)),
+    ]
+)
+
 VIEWPORTS_SCHEMA = T.StructType(
     [
         T.StructField("viewport_id", T.LongType()),
@@ -73,6 +87,7 @@ PLACES_SCHEMA = T.StructType(
 SCHEMAS = {
     "address_detail": ADDRESS_DETAIL_SCHEMA,
     "address_principals": ADDRESS_PRINCIPALS_SCHEMA,
+    "retired_addresses": RETIRED_ADDRESSES_SCHEMA,
     "viewports": VIEWPORTS_SCHEMA,
     "places": PLACES_SCHEMA,
 }
