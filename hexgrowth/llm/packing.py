@@ -26,8 +26,8 @@ SHORTEST_CUT = 16
 #: Examples that a task holds back to choose from.
 POOL = 512
 
-#: Words whose ids a Python worker remembers, and how many it tokenises at once.
-REMEMBERED, AT_ONCE = 1_000_000, 2_000
+#: Words whose ids a Python worker remembers, about.
+REMEMBERED = 1_000_000
 
 PIECES = "doc_id long, start long, ids binary, loss_tokens long, doc_tokens long, sequence_id long, offset long"
 
@@ -35,30 +35,38 @@ PIECES = "doc_id long, start long, ids binary, loss_tokens long, doc_tokens long
 PRINTS = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTE_LETTERS = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in PRINTS)}
 
-_tokenizers: dict = {}
+class WordIds(dict):
+    """The ids of each word, tokenised when it is first asked for.
 
+    Runs of letters go straight to the model, which is several times faster than the whole tokenizer.
+    """
 
-def word_ids(tokenizer, words: list[str]) -> dict[str, bytes]:
-    """Ids of single words.  Plain words, with or without stops, go straight to the model, which is several times faster."""
-    found, rest, model = {}, [], tokenizer.model
-    for word in words:
-        plain = word.rstrip(".,")
-        if plain.isascii() and plain.isalpha():
-            pieces = model.tokenize(plain.lower())
-        elif plain.isalpha() and max(plain) < "\u0100":
-            pieces = model.tokenize(plain.lower().encode().decode("latin-1").translate(BYTE_LETTERS))
-        else:
-            pieces = None
-        if pieces is None:
-            rest.append(word)
+    def __init__(self, tokenizer_file: str):
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.tokenize = self.tokenizer.model.tokenize
+
+    def __missing__(self, word: str) -> bytes:
+        letters = word.rstrip(MARKS)
+        if letters.isalpha() and (letters.isascii() or max(letters) < "\u0100"):
+            lower = letters.lower()
+            if lower != word:
+                found = self[lower] + self[word[len(letters) :]]
+            else:
+                spelled = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
+                found = b"".join([p.id.to_bytes(4, "little") for p in self.tokenize(spelled)])
         else:
-            if len(plain) < len(word):
-                pieces += model.tokenize(word[len(plain) :])
-            found[word] = b"".join([p.id.to_bytes(4, "little") for p in pieces])
-    for i in range(0, len(rest), AT_ONCE):
-        for word, ids in zip(rest[i : i + AT_ONCE], tokenizer.encode_batch_fast(rest[i : i + AT_ONCE], add_special_tokens=False)):
-            found[word] = np.array(ids.ids, "<u4").tobytes()
-    return found
+            found = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        self[word] = found
+        return found
+
+
+#: Marks that may follow a word; the tokenizer parts them from it and keeps a run of them together.
+MARKS = ".,;:!?%&#*$"
+
+_known: dict[str, WordIds] = {}
 
 
 def token_ids(texts: list[str], tokenizer_file: str) -> list[bytes]:
@@ -67,18 +75,13 @@ def token_ids(texts: list[str], tokenizer_file: str) -> list[bytes]:
     The tokenizer must be a lower-casing byte-level one that splits at white space: each word is then tokenised
     once and remembered, which gives the ids of the whole text.
     """
-    if tokenizer_file not in _tokenizers:
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        _tokenizers[tokenizer_file] = Tokenizer.from_file(tokenizer_file), {}
-    tokenizer, known = _tokenizers[tokenizer_file]
-    split = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
-    words = set().union(*split)
-    if len(known) + len(words) > REMEMBERED:
+    if tokenizer_file not in _known:
+        _known[tokenizer_file] = WordIds(tokenizer_file)
+    known = _known[tokenizer_file]
+    if len(known) > REMEMBERED:
         known.clear()
-    known.update(word_ids(tokenizer, [w for w in words if w not in known]))
-    return [b"".join([known[w] for w in ws]) for ws in split]
+    split = (t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts)
+    return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
 class Packer:
