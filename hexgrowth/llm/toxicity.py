@@ -11,7 +11,6 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -49,7 +48,6 @@ def evidence(hits: int, of: int, rate: float) -> float:
     return of * (share * math.log(share / rate) + (1 - share) * math.log(max(1 - share, 1e-9) / (1 - rate)))
 
 
-@lru_cache(maxsize=200_000)
 def terms_of(word: str) -> frozenset[str]:
     """A word without punctuation around it, and its beginnings, marked by a star."""
     word = EDGES.sub("", word)
@@ -73,8 +71,11 @@ class ToxicIndex:
                 toxic.update(set().union(*map(terms_of, ws)))
         least = math.log(max(len(toxic), 1) / CHANCE)
         often = {t for t, n in toxic.items() if n * -math.log(rate) >= least}
+        marks: dict[str, tuple[str, ...]] = {}
         for ws in texts:
-            every.update(set().union(*map(terms_of, ws)) & often)
+            for word in ws.difference(marks):
+                marks[word] = tuple(terms_of(word) & often)
+            every.update(set().union(*map(marks.__getitem__, ws)))
         kept = sorted(t for t in often if toxic[t] >= PURE * every[t] and evidence(toxic[t], every[t], rate) >= least)
         self.number = {t: i for i, t in enumerate(kept)}
         self.idf = np.array([math.log((1 + len(examples)) / (1 + every[t])) + 1 for t in kept])
