@@ -86,54 +86,31 @@ def audit_cells(spark: SparkSession, cells: DataFrame, levels: tuple[HexLevel, .
 
 
 def validate_address_inputs(detail: DataFrame, principals: DataFrame) -> DataFrame:
-    """Ten data-quality counts on the address tables before tagging, one row per check."""
-    d_rows = detail.groupBy(*detail.columns).agg(F.count(F.lit(1)).alias("n"))
-    d_ids = d_rows.groupBy("address_detail_pid").agg(
-        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("versions")
-    )
-    d_stats = d_ids.agg(
-        F.sum("rows").cast("long").alias("detail_rows"),
-        (F.sum("rows") - F.sum("versions")).cast("long").alias("detail_repeated_rows"),
-        F.count_if(F.col("versions") >= 2).alias("detail_conflicting_ids"),
-    )
-    d_null = detail.agg(F.count_if(F.col("date_created").isNull()).alias("detail_null_date_created"))
-
-    p = principals.select(
-        "gnaf_pid", F.col("latitude").cast("double").alias("lat"), F.col("longitude").cast("double").alias("lon")
-    )
-    p_ids = p.groupBy("gnaf_pid").agg(F.count(F.lit(1)).alias("rows"))
-    p_stats = p.agg(
-        F.count(F.lit(1)).alias("principals_rows"),
-        F.count_if(~valid_point(F.col("lon"), F.col("lat"))).alias("principals_invalid_points"),
-    )
-    p_rep = p_ids.agg(F.count_if(F.col("rows") >= 2).alias("principals_repeated_pids"))
+    """Ten data-quality counts on the address tables before tagging, one row per check.
 
-    # Matching on the exact id, counted once per side from the per-id row counts.
-    ids = d_ids.select(F.col("address_detail_pid").alias("pid"), F.col("rows").alias("d")).join(
-        p_ids.select(F.col("gnaf_pid").alias("pid"), F.col("rows").alias("p")), "pid", "full_outer"
+    Each table is grouped by id once, the two meet once on the exact id, and all counts come from that join.
+    """
+    versions = detail.groupBy(*detail.columns).agg(F.count(F.lit(1)).alias("n"))
+    d = versions.groupBy(F.col("address_detail_pid").alias("pid")).agg(
+        F.sum("n").alias("d_rows"),
+        F.count(F.lit(1)).alias("d_versions"),
+        F.sum(F.when(F.col("date_created").isNull(), F.col("n"))).alias("d_undated"),
     )
-    m_stats = ids.agg(
-        F.coalesce(F.sum(F.when(F.col("p").isNull(), F.col("d"))), F.lit(0)).cast("long").alias("unmatched_detail_rows"),
-        F.coalesce(F.sum(F.when(F.col("d").isNull(), F.col("p"))), F.lit(0)).cast("long").alias("unmatched_principals_rows"),
-        F.coalesce(F.sum(F.col("d") * F.col("p")), F.lit(0)).cast("long").alias("joined_rows"),
+    valid = valid_point(F.col("longitude").cast("double"), F.col("latitude").cast("double"))
+    p = principals.groupBy(F.col("gnaf_pid").alias("pid")).agg(
+        F.count(F.lit(1)).alias("p_rows"), F.count_if(~valid).alias("p_invalid")
     )
-    checks = [
-        (d_stats, "detail_rows"),
-        (d_stats, "detail_repeated_rows"),
-        (d_stats, "detail_conflicting_ids"),
-        (d_null, "detail_null_date_created"),
-        (p_stats, "principals_rows"),
-        (p_rep, "principals_repeated_pids"),
-        (p_stats, "principals_invalid_points"),
-        (m_stats, "unmatched_detail_rows"),
-        (m_stats, "unmatched_principals_rows"),
-        (m_stats, "joined_rows"),
-    ]
-    parts = [
-        df.select(F.lit(name).alias("check"), F.coalesce(F.col(name).cast("long"), F.lit(0)).alias("value"))
-        for df, name in checks
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    counts = {
+        "detail_rows": F.sum("d_rows"),
+        "detail_repeated_rows": F.sum(F.col("d_rows") - F.col("d_versions")),
+        "detail_conflicting_ids": F.count_if(F.col("d_versions") >= 2),
+        "detail_null_date_created": F.sum("d_undated"),
+        "principals_rows": F.sum("p_rows"),
+        "principals_repeated_pids": F.count_if(F.col("p_rows") >= 2),
+        "principals_invalid_points": F.sum("p_invalid"),
+        "unmatched_detail_rows": F.sum(F.when(F.col("p_rows").isNull(), F.col("d_rows"))),
+        "unmatched_principals_rows": F.sum(F.when(F.col("d_rows").isNull(), F.col("p_rows"))),
+        "joined_rows": F.sum(F.col("d_rows") * F.col("p_rows")),
+    }
+    row = d.join(p, "pid", "full_outer").agg(*[F.coalesce(c, F.lit(0)).cast("long").alias(k) for k, c in counts.items()])
+    return row.select(F.inline(F.array(*[F.struct(F.lit(k).alias("check"), F.col(k).alias("value")) for k in counts])))

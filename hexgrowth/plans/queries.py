@@ -254,18 +254,14 @@ def count_untagged_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def count_conservation_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per level: joined rows against counted plus untagged points."""
-    tagged = _tagged_joined(spark, tables_dir)
-    counted = growth.cell_counts(tagged).groupBy("level").agg(F.sum("count_current").cast("long").alias("counted"))
-    untagged = audit.count_untagged(spark, tagged, LEVELS).select("level", "untagged")
-    joined = joined_addresses(spark, tables_dir).agg(F.count(F.lit(1)).alias("joined"))
-    per = audit.per_level(spark, counted, LEVELS).join(untagged, "level")
-    total = joined.first()["joined"]
-    return per.select(
-        "level",
-        F.lit(total).cast("long").alias("joined"),
-        "counted",
-        "untagged",
-        (F.lit(total) == F.col("counted") + F.col("untagged")).alias("balanced"),
+    cells = _tagged_joined(spark, tables_dir).groupBy("level", "x", "y").agg(F.count(F.lit(1)).alias("n"))
+    stats = cells.groupBy("level").agg(
+        F.sum(F.when(F.col("x").isNotNull(), F.col("n"))).alias("counted"),
+        F.sum(F.when(F.col("x").isNull(), F.col("n"))).alias("untagged"),
+    )
+    joined = joined_addresses(spark, tables_dir).agg(F.count(F.lit(1)).alias("joined"))  # one row
+    return audit.per_level(spark, stats, LEVELS).crossJoin(joined).select(
+        "level", "joined", "counted", "untagged", (F.col("joined") == F.col("counted") + F.col("untagged")).alias("balanced")
     ).orderBy("level")
 
 

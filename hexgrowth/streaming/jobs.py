@@ -23,15 +23,20 @@ from hexgrowth.sources.tables import SCHEMAS, read_table, table_path
 TAG_COLUMNS = ("gnaf_pid", "alias_principal", "year_added", "latitude", "longitude")
 
 
-def read_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A table of the folder as a file stream with its declared schema, in file order.
+#: Size of the input files that one batch takes: each batch meets all geocodes or cells, so few large ones are best.
+BATCH_BYTES = 64 * 2**30
 
+
+def read_stream(spark: SparkSession, tables_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A table of the folder as a file stream with its declared schema, in batches of whole files.
+
+    A batch takes files up to ``batch_bytes``, and one at least.
     A table stored as a single file is streamed from its folder with a file
     name filter; a table stored as a folder of files is streamed directly.
     """
     path = table_path(tables_dir, name)
     files = spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     single = len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").split("/")[-1])
     if single:
         return reader.option("pathGlobFilter", path.rstrip("/").split("/")[-1]).parquet(tables_dir)
@@ -43,8 +48,8 @@ def _run(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _tag_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    detail = read_stream(spark, tables_dir, "address_detail").select("address_detail_pid", "date_created")
+def _tag_stream(spark: SparkSession, tables_dir: str, batch_bytes: int) -> DataFrame:
+    detail = read_stream(spark, tables_dir, "address_detail", batch_bytes).select("address_detail_pid", "date_created")
     principals = read_table(
         spark, tables_dir, "address_principals", ["gid", "gnaf_pid", "alias_principal", "latitude", "longitude"]
     )
@@ -53,11 +58,15 @@ def _tag_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_tag_addresses(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, levels: tuple[HexLevel, ...] = DEFAULT_LEVELS
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    levels: tuple[HexLevel, ...] = DEFAULT_LEVELS,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Append wide tag rows for address records as they arrive; returns the output table."""
     out = out_dir or new_output_path(spark, "stream_tags")
-    pts = tagging.project_points(_tag_stream(spark, tables_dir))
+    pts = tagging.project_points(_tag_stream(spark, tables_dir, batch_bytes))
     wide = tagging.tag_wide(pts, levels).select(*TAG_COLUMNS, *[lv.column for lv in levels])
     _run(wide.writeStream.format("parquet").option("path", f"{out}/tags").outputMode("append"), f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/tags")
@@ -69,6 +78,7 @@ def stream_growth_pyramid(
     out_dir: str | None = None,
     levels: tuple[HexLevel, ...] = DEFAULT_LEVELS,
     baseline_year: int = growth.BASELINE_YEAR,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep the stored growth table current while address records stream in; returns the table.
 
@@ -79,7 +89,7 @@ def stream_growth_pyramid(
     """
     out = out_dir or new_output_path(spark, "stream_pyramid")
     table = f"{out}/growth"
-    counts = growth.cell_counts(growth.tagged_points(_tag_stream(spark, tables_dir), levels), baseline_year)
+    counts = growth.cell_counts(growth.tagged_points(_tag_stream(spark, tables_dir, batch_bytes), levels), baseline_year)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         kept = growth.suppress_noise(growth.growth_metrics(batch))
@@ -98,6 +108,7 @@ def stream_feature_collections(
     tables_dir: str,
     out_dir: str | None = None,
     levels: tuple[HexLevel, ...] = DEFAULT_LEVELS,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Answer viewport requests as they are logged; returns the answers table.
 
@@ -109,7 +120,7 @@ def stream_feature_collections(
     """
     out = out_dir or new_output_path(spark, "stream_viewports")
     cells = build_pyramid(spark, tables_dir, f"{out}/growth", levels)
-    requests = viewport.distinct_requests(read_stream(spark, tables_dir, "viewports"))
+    requests = viewport.distinct_requests(read_stream(spark, tables_dir, "viewports", batch_bytes))
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
