@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hexgrowth.llm.edit_embedding import PLACES, digits
+from hexgrowth.llm.text import stored
 
 #: Digits in a band; two fingerprints are compared if they agree in a whole band.
 BAND = 8
@@ -16,6 +18,9 @@ BAND = 8
 #: Share of equal digits from which a document counts as a near copy.
 NEAR = 0.8
 
+#: Members of a band that a document is compared with in one task; larger bands are searched in several parts.
+PART = 2_000
+
 
 def fingerprint(text: str | None) -> str:
     """128 hexadecimal digits, sampled from the edit embedding of the whole text; equal texts have equal ones."""
@@ -44,18 +49,65 @@ def with_fingerprints(docs: DataFrame, keep: Sequence[str] = (), **columns: str)
     return rows.mapInArrow(prints, rows.schema)
 
 
+def digit_planes(prints: pa.ChunkedArray) -> np.ndarray:
+    """Fingerprints as bits: two words for each of the four bits of a digit, a row per fingerprint."""
+    nibbles = np.frombuffer(bytes.fromhex("0" + "0".join("".join(prints.to_pylist()))), "u1").reshape(-1, PLACES)
+    return np.concatenate([np.packbits(nibbles >> bit & 1, axis=1) for bit in range(4)], axis=1).view("u8").reshape(-1, 4, PLACES // 64)
+
+
+def search_earlier(near: float) -> Callable[[pa.Table], pa.Table]:
+    """Function that finds, among rows ``(doc_id, fingerprint, open, member)``, the most alike earlier member of each open document."""
+
+    def search(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("doc_id")
+        ids, planes = rows["doc_id"].to_numpy(), digit_planes(rows["fingerprint"])
+        members = np.flatnonzero(rows["member"].to_numpy())
+        found = []
+        for at in np.flatnonzero(rows["open"].to_numpy()):
+            earlier = members[: np.searchsorted(members, at)]
+            if len(earlier):
+                unlike = np.bitwise_count(np.bitwise_or.reduce(planes[earlier] ^ planes[at], axis=1)).sum(axis=1)
+                best = int(unlike.argmin())  # the earliest of equals
+                if (alike := (PLACES - int(unlike[best])) / PLACES) >= near:
+                    found.append((ids[at], ids[earlier[best]], alike))
+        columns = list(zip(*found)) or [()] * 3
+        return pa.table([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], ["doc_id", "copy_of", "likeness"])
+
+    return search
+
+
 def near_copies(prints: DataFrame, near: float = NEAR) -> DataFrame:
     """Pairs ``(doc_id, copy_of, likeness)`` from ``(doc_id, fingerprint)``: each document with an earlier one like it.
 
-    Fingerprints that agree in a band of digits are candidates, and are verified on all digits.  Every document
-    meets only the earliest of each band, so a large group of copies gives one pair per member and band.
+    A document whose fingerprint an earlier one has is a copy of the first with it.  Different fingerprints are
+    candidates if they agree in a band of digits, and are verified on all digits.  They are first compared with the
+    earliest of each band, which settles most of a large group of copies.  Whatever finds no copy there is compared
+    with all earlier ones of its bands, large bands in parts, so a document goes without a copy only if none of
+    them is like it.
     """
+    firsts = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
+    equal = prints.select("doc_id", "fingerprint").join(firsts.withColumnRenamed("doc_id", "copy_of"), "fingerprint")
+    equal = equal.where("doc_id > copy_of").select("doc_id", "copy_of", F.lit(1.0).alias("likeness"))
+
     bands = [F.xxhash64(F.lit(i), F.substring("fingerprint", i * BAND + 1, BAND)) for i in range(PLACES // BAND)]
-    banded = prints.select("doc_id", F.explode(F.array(*bands)).alias("band"))
-    first = banded.groupBy("band").agg(F.min("doc_id").alias("copy_of"), F.count("*").alias("n")).where("n > 1")
-    met = banded.join(first, "band").where("doc_id > copy_of").select("doc_id", "copy_of").distinct()
-    met = met.join(prints.select("doc_id", "fingerprint"), "doc_id")
-    met = met.join(prints.select(F.col("doc_id").alias("copy_of"), F.col("fingerprint").alias("first")), "copy_of")
+    banded = firsts.select("doc_id", F.explode(F.array(*bands)).alias("band"))
+    shared = banded.groupBy("band").agg(F.min("doc_id").alias("copy_of"), F.count("*").alias("n")).where("n > 1")
+    banded = stored(banded.join(shared, "band"))
+
+    met = banded.where("doc_id > copy_of").select("doc_id", "copy_of").distinct().join(firsts, "doc_id")
+    met = met.join(firsts.select(F.col("doc_id").alias("copy_of"), F.col("fingerprint").alias("first")), "copy_of")
     met = met.withColumn("likeness", likeness(F.col("fingerprint"), F.col("first"))).where(F.col("likeness") >= near)
+    met = stored(met.select("doc_id", "copy_of", "likeness"))
+
+    crowded = banded.where("n > 2").join(met.select("doc_id", F.lit(True).alias("met")).distinct(), "doc_id", "left")
+    crowded = crowded.withColumn("open", F.col("met").isNull() & (F.col("doc_id") > F.col("copy_of")))
+    searched = crowded.where("open").select("band").distinct()
+    parts = F.ceil(F.col("n") / PART).cast("int")
+    own = F.pmod(F.xxhash64("doc_id"), parts).cast("int")
+    places = F.when(F.col("open"), F.sequence(F.lit(0), parts - 1)).otherwise(F.array(own))
+    crowded = crowded.join(searched, "band").select("doc_id", "band", "open", own.alias("own"), F.explode(places).alias("part"))
+    crowded = crowded.withColumn("member", F.col("part") == F.col("own")).join(firsts, "doc_id")
+    later = crowded.groupBy("band", "part").applyInArrow(search_earlier(near), "doc_id long, copy_of long, likeness double")
+
     best = F.max_by(F.struct("copy_of", "likeness"), F.struct("likeness", -F.col("copy_of")))
-    return met.groupBy("doc_id").agg(best.alias("best")).select("doc_id", "best.*")
+    return equal.unionAll(met.unionAll(later).groupBy("doc_id").agg(best.alias("best")).select("doc_id", "best.*"))

@@ -122,6 +122,26 @@ def test_fingerprints(docs, none):
     assert near_copies(with_fingerprints(none, fingerprint="text")).count() == 0
 
 
+def test_near_copies_among_variants_of_a_template(spark, monkeypatch):
+    rng = np.random.default_rng(11)
+    digits = np.where(rng.random((600, 128)) < 0.8, 3, 12)  # invented fingerprints, about 68 % alike
+    digits = np.concatenate([digits, digits[[550, 560]]])
+    digits[-1, 60:64] = 7
+    copies = set()
+    for i in range(1, len(digits)):
+        equal = digits[:i] == digits[i]
+        if (equal.reshape(i, 16, 8).all(axis=2).any(axis=1) & (equal.mean(axis=1) >= 0.8)).any():
+            copies.add(i)
+    assert {600, 601} <= copies
+    rows = [(i, "".join(f"{d:x}" for d in row)) for i, row in enumerate(digits)]
+    prints = spark.createDataFrame(rows, "doc_id long, fingerprint string")
+    for part in (2_000, 90):
+        monkeypatch.setattr("hexgrowth.llm.fingerprints.PART", part)
+        found = {r.doc_id: r for r in near_copies(prints).collect()}
+        assert set(found) == copies and found[600].copy_of == 550
+        assert all(r.copy_of < i and r.likeness == (digits[i] == digits[r.copy_of]).mean() for i, r in found.items())
+
+
 def test_benchmark_passages(spark, docs, none):
     items = [(i, sentence(500 + i, 25)) for i in range(10)] + [(10, None), (11, "too short")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
