@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+from corpus_pipeline import drop_near_copies
 from hexgrowth.llm import simhash
 from hexgrowth.llm.decontamination import benchmark_passages, edit_distance
 from hexgrowth.llm.extraction import extract_main_text
@@ -80,6 +81,12 @@ def test_simhash_groups_equal_brute_force(docs, none):
     assert simhash.simhash_groups(none).count() == 0
 
 
+def test_documents_without_an_id_stay(spark):
+    rows = [(1, sentence(1, 60)), (2, sentence(1, 60)), (None, sentence(2, 60)), (3, sentence(3, 60))]
+    found = drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert {tuple(r) for r in found} == {rows[0], *rows[2:]}
+
+
 def test_golay_keys_meet_within_four_bits():
     rng, errors = np.random.default_rng(1), simhash.near_errors()
     a = rng.integers(0, 2**64, 3000, dtype="u8")
