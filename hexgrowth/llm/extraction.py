@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
@@ -37,61 +38,127 @@ FOREIGN_WORDS = re.compile(
     r"|comments?|commentlist|replies|disqus|search|login|signup|complementary|contentinfo)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Classes of readers' comments, in the last step of a path.
+COMMENTS = re.compile(r"\.(?:comments?|commentlist|replies|disqus)(?:[_-][^./]*)?(?:\.[^/]*)?$", re.IGNORECASE)
 DIGITS = re.compile(r"\d+")
 
+#: Share of a page's text outside of links that its main container holds at least.
+NEARLY_ALL = 0.9
 
-def blocks_of(html: str | None) -> list[tuple[tuple[str, ...], str]]:
-    """Blocks of text in page order, each with the paths of the containers around it, outermost first."""
-    found, text = [], []
-    stack: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, whether it is foreign to the article
+
+@dataclass
+class Container:
+    """An element around text: its path, its place in the tree, and what speaks against its text."""
+
+    tag: str
+    path: str
+    parent: int
+    outside: bool
+    named: bool
+    length: int = 0
+
+
+#: Blocks of text in page order: the paths of the containers around each, outermost first, its text, and its length without links.
+Blocks = list[tuple[tuple[str, ...], str, int]]
+
+
+def around(containers: list[Container], at: int) -> list[int]:
+    """A container and those around it, innermost first."""
+    found = [at]
+    while at:
+        found.append(at := containers[at].parent)
+    return found
+
+
+def wrappers(containers: list[Container]) -> set[int]:
+    """Containers that a word in their class, id or role does not make foreign: such words also name layouts and topics.
+
+    These are article and main elements, whatever is around the one with the page's text, and what holds most of its
+    text, or most of the page's text if there is none.  Readers' comments stay foreign, however long.
+    """
+    marked = [i for i, c in enumerate(containers) if c.tag in ("article", "main") and not c.outside]
+    written = [i for i in marked if not any(COMMENTS.search(containers[j].path) for j in around(containers, i))]
+    least = max(containers[0].length / 4, max((containers[i].length for i in written), default=0) / 2)
+    core = min((i for i in written if containers[i].length >= least), key=lambda i: (containers[i].length, i), default=0)
+    most = containers[core].length / 2
+    inner = [i for i, c in enumerate(containers) if c.named and c.length > most and not COMMENTS.search(c.path) and core in around(containers, i)]
+    return {*marked, *around(containers, core), *inner}
+
+
+def blocks_of(html: str | None) -> Blocks:
+    """Blocks of text that are not foreign to the article."""
+    containers = [Container("", "", 0, False, False)]
+    found: list[tuple[int, str, int]] = []
+    text: list[str] = []
+    stack, in_link, linked = [0], False, 0
 
     def end_block() -> None:
-        if not stack[-1][2] and (block := " ".join(unescape("".join(text)).split())):
-            found.append((tuple(path for _, path, _ in stack), block))
+        nonlocal linked
+        if not containers[stack[-1]].outside and (block := " ".join(unescape("".join(text)).split())):
+            found.append((stack[-1], block, max(len(block) - linked, 0)))
         text.clear()
+        linked = 0
 
     for _, closing, tag, attributes, plain in PARTS.findall(html or ""):
         if plain:
             text.append(plain)
+            linked += len(plain) if in_link else 0
             continue
         tag = tag.lower()
+        if tag == "a":
+            in_link = not closing
         if tag == "br":
             text.append(" ")
         if tag not in BLOCKS and tag not in FOREIGN:
             continue
         end_block()
-        if tag not in CONTAINERS and tag not in FOREIGN and not attributes:
+        if tag not in CONTAINERS and tag not in FOREIGN:
             continue
         if closing:
-            if (depth := next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)):
+            if (depth := next((i for i in range(len(stack) - 1, 0, -1) if containers[stack[i]].tag == tag), 0)):
                 del stack[depth:]
-        elif tag in CONTAINERS or tag in FOREIGN:
+        else:
             names = " ".join(filter(None, (x for m in CLASSES.findall(attributes) for x in m)))
-            in_article = any(t in ("article", "main") for t, _, _ in stack)
-            foreign = stack[-1][2] or tag in FOREIGN or tag == "header" and not in_article or bool(FOREIGN_WORDS.search(names))
-            path = f"{stack[-1][1]}/{tag}" + "".join("." + DIGITS.sub("", c) for c in names.split()[:3])
-            stack.append((tag, path, foreign and tag != "body"))
+            in_article = any(containers[i].tag in ("article", "main") for i in stack)
+            around_it = containers[stack[-1]]
+            outside = tag != "body" and (around_it.outside or tag in FOREIGN or tag == "header" and not in_article)
+            path = f"{around_it.path}/{tag}" + "".join("." + DIGITS.sub("", c) for c in names.split()[:3])
+            containers.append(Container(tag, path, stack[-1], outside, tag != "body" and bool(FOREIGN_WORDS.search(names))))
+            stack.append(len(containers) - 1)
     end_block()
-    return found
+
+    for at, block, _ in found:
+        containers[at].length += len(block)
+    for c in reversed(containers[1:]):
+        containers[c.parent].length += c.length
+    kept = wrappers(containers) if any(c.named for c in containers) else set()
+    foreign, paths = [False], [("",)]
+    for i, c in enumerate(containers[1:], 1):
+        foreign.append(c.tag != "body" and (foreign[c.parent] or c.named and i not in kept))
+        paths.append((*paths[c.parent], c.path))
+    return [(paths[at], block, own) for at, block, own in found if not foreign[at]]
 
 
-def best_path(blocks: list[tuple[tuple[str, ...], str]]) -> str:
+def best_path(blocks: Blocks) -> str:
     """Path of the container with most of the page's text; an article or main element wins over what is around it."""
     score: dict[str, float] = {}
-    for paths, block in blocks:
+    plain: dict[str, int] = {}
+    for paths, block, own in blocks:
         for path in set(paths):
             score[path] = score.get(path, 0) + len(block)
+            plain[path] = plain.get(path, 0) + own
     total = score.get("", 0)
     marked = lambda path: re.match(r"article|main", path.rpartition("/")[2]) is not None
-    return max(score, key=lambda p: (score[p] + 0.5 * total * marked(p), p.count("/"), p), default="")
+    best = max(score, key=lambda p: (score[p] + 0.5 * total * marked(p), p.count("/"), p), default="")
+    return best
 
 
 def main_text(html: str | None, path: str | None) -> str:
     """Text of the containers with that path, or of the page's own best one if it has none; blocks on lines of their own."""
     blocks = blocks_of(html)
-    if not any(path in paths for paths, _ in blocks):
+    if not any(path in paths for paths, _, _ in blocks):
         path = best_path(blocks)
-    return "\n".join(block for paths, block in blocks if path in paths)
+    return "\n".join(block for paths, block, _ in blocks if path in paths)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

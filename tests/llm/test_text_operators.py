@@ -11,7 +11,7 @@ import pytest
 from corpus_pipeline import drop_near_copies
 from hexgrowth.llm import simhash
 from hexgrowth.llm.decontamination import benchmark_passages, edit_distance
-from hexgrowth.llm.extraction import extract_main_text
+from hexgrowth.llm.extraction import extract_main_text, main_text
 from hexgrowth.llm.fingerprints import near_copies, with_fingerprints
 from hexgrowth.llm.lines import drop_repeated_lines, one_edit, repeated_lines
 from hexgrowth.llm.packing import pack_examples
@@ -196,6 +196,19 @@ def test_main_text(spark):
     assert extract_main_text(pages.where("false")).count() == 0
 
 
+def test_main_text_in_wrappers_named_after_layouts_and_topics():
+    text = "<p>" + sentence(1, 40) + "</p><p>" + sentence(2, 40) + "</p>"
+    kept = sentence(1, 40) + "\n" + sentence(2, 40)
+    beside = "<div class='sidebar'>Archive</div><div class='comments'><article class='comment'>Me too</article></div>"
+    for page in (  # invented pages
+        f"<div class='content-sidebar-wrap'><article class='post category-advertising tag-social'>{text}</article>{beside}</div>",
+        f"<div class='has-sidebar'><div class='post'>{text}</div>{beside}</div>",
+        f"<main class='search'><div class='has-sidebar'>{text}</div>{beside}</main>",
+        f"<article><div class='social'>{text}</div><div class='comments'>Me too</div></article>",
+    ):
+        assert main_text(f"<html><body>{page}</body></html>", None) == kept
+
+
 @pytest.fixture(scope="module")
 def rated(spark):
     """Invented texts: every third has a marked word, every fifth is junk."""
