@@ -140,7 +140,12 @@ def blocks_of(html: str | None) -> Blocks:
 
 
 def best_path(blocks: Blocks) -> str:
-    """Path of the container with most of the page's text; an article or main element wins over what is around it."""
+    """Path of the container that holds the page's text best.
+
+    An article or main element with at least half of the text wins over what is around it.  Without one it is the
+    innermost container with nearly all text outside of links: lists of links and short lines beside an article
+    do not make what is around both the better one.
+    """
     score: dict[str, float] = {}
     plain: dict[str, int] = {}
     for paths, block, own in blocks:
@@ -150,7 +155,9 @@ def best_path(blocks: Blocks) -> str:
     total = score.get("", 0)
     marked = lambda path: re.match(r"article|main", path.rpartition("/")[2]) is not None
     best = max(score, key=lambda p: (score[p] + 0.5 * total * marked(p), p.count("/"), p), default="")
-    return best
+    if marked(best) or not plain.get(""):
+        return best
+    return max((p for p in plain if plain[p] >= NEARLY_ALL * plain[""]), key=lambda p: (p.count("/"), plain[p], p))
 
 
 def main_text(html: str | None, path: str | None) -> str:

@@ -209,6 +209,16 @@ def test_main_text_in_wrappers_named_after_layouts_and_topics():
         assert main_text(f"<html><body>{page}</body></html>", None) == kept
 
 
+def test_main_text_beside_unmarked_text(spark):
+    rows = []
+    for i in range(4):  # invented pages
+        widget = "<div class='widget'><ul>" + "".join(f"<li><a href='/{j}'>{sentence(j, 12)}</a></li>" for j in range(20)) + "</ul></div>"
+        post = f"<div class='post'><p>{sentence(50 + i, 60)}</p><div class='part'><p>{sentence(60 + i, 60)}</p></div></div>"
+        rows.append((i, "http://b.example/", f"<body><div class='page'>{post}{widget}<div>Copyright B</div></div></body>"))
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: sentence(50 + i, 60) + "\n" + sentence(60 + i, 60) for i in range(4)}
+
+
 @pytest.fixture(scope="module")
 def rated(spark):
     """Invented texts: every third has a marked word, every fifth is junk."""
