@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 #: Labelled documents that the index is made from at most, those with the least hash of their id.
 EXAMPLES = 6_000
 
-#: Copies of a text count as one example: those that share the long word of least checksum.
-RARE_LENGTH = 10
+#: Near copies with one label count as one example: those with so large a share of their different words in common.
+#: They are looked for among the examples that have the same long word of least checksum.
+COPY, RARE_LENGTH = 0.8, 10
 
 NEIGHBOURS = 15
 BLOCK = 32
@@ -54,16 +55,25 @@ def terms_of(word: str) -> frozenset[str]:
     return frozenset({word} | {word[:n] + "*" for n in BEGINNINGS if len(word) >= n} if word else ())
 
 
+def without_copies(examples: list[tuple[int, str | None, int]]) -> tuple[list[tuple[int, str | None, int]], list[set[str]]]:
+    """The first of each group of near copies that have one label, and the words of each."""
+    kept, texts = [], []
+    families: dict[object, list[set[str]]] = defaultdict(list)
+    for example in examples:
+        ws = set((example[1] or "").lower().split())
+        family = families[min((crc32(w.encode()) for w in ws if len(w) >= RARE_LENGTH), default=example[1]), example[2]]
+        if not any(len(ws & other) >= COPY * len(ws | other) for other in family):
+            family.append(ws)
+            kept.append(example)
+            texts.append(ws)
+    return kept, texts
+
+
 class ToxicIndex:
     """Block-max inverted index over labelled texts."""
 
     def __init__(self, examples: list[tuple[int, str | None, int]]):
-        families: dict[object, tuple] = {}
-        for example in examples:
-            ws = set((example[1] or "").lower().split())
-            family = min((crc32(w.encode()) for w in ws if len(w) >= RARE_LENGTH), default=(example[1], example[2]))
-            families.setdefault(family, (example, ws))
-        examples, texts = map(list, zip(*families.values())) if families else ([], [])
+        examples, texts = without_copies(examples)
         rate = (sum(label for _, _, label in examples) + 1) / (len(examples) + 2)
         toxic, every = Counter(), Counter()
         for ws, (_, _, label) in zip(texts, examples):

@@ -238,6 +238,13 @@ def test_toxicity_on_held_out_texts(rated, docs, none):
     assert score_toxicity(none, labels).count() == 0
 
 
+def test_toxicity_examples_that_share_a_rare_word(spark, rated):
+    rows = [(r.doc_id, " ".join(w[:9] for w in r.text.split()) + " encyclopaedia", r.toxic) for r in rated.collect()]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = {r.doc_id: r.score for r in score_toxicity(texts, texts.where("doc_id < 200").select("doc_id", "toxic")).collect()}
+    assert all((found[i] >= 0.3) == (toxic == 1) for i, _, toxic in rows if i >= 200)
+
+
 def test_grades_on_held_out_texts(rated, docs, none):
     ratings = rated.where("doc_id < 200").select("doc_id", "grade")
     held_out = grade_documents(rated, ratings, 3).join(rated.drop("text"), "doc_id").where("doc_id >= 200").collect()
