@@ -11,6 +11,7 @@ from hexgrowth.llm.decontamination import benchmark_passages
 from hexgrowth.llm.extraction import extract_main_text
 from hexgrowth.llm.lines import drop_repeated_lines
 from hexgrowth.llm.packing import pack_examples
+from hexgrowth.llm.pieces import decode_ids, encode_texts
 from hexgrowth.llm.quality import grade_documents
 from hexgrowth.llm.scoring import score_documents
 from hexgrowth.llm.sharding import shard_documents
@@ -105,3 +106,15 @@ def language_model_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read(spark, tables_dir, "documents").select("doc_id", "text", (remainder_of_id(5) != 1).alias("training"))
     held_out = (remainder_of_id(5) == 1).alias("held_out")
     return score_documents(docs).select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def encoded_documents_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids and the text decoded from them, as counts and digests."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    decoded = decode_ids(encode_texts(read(spark, tables_dir, "documents"), model), model)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
