@@ -30,6 +30,9 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 #: Stretches that a Python worker remembers, and the longest of them in characters.
 REMEMBERED, LONGEST = 300_000, 64
 
+#: The cost of joining two pieces that make no other.
+NEVER = float("inf")
+
 #: Texts that are encoded and handed on at once.
 TEXTS = 256
 
@@ -155,24 +158,45 @@ class PieceModel:
         if training.get(3) != 2 or USER_DEFINED in self.kinds or training.get(24):
             raise ValueError("only byte-pair models without user-defined pieces and with leading space marks are supported")
         self.normalise = Normaliser(settings)
-        self.ids = {t: (i, scores[i]) for i, t in enumerate(self.texts) if self.kinds[i] == NORMAL}
+        normal = {t: i for i, t in enumerate(self.texts) if self.kinds[i] == NORMAL}
+        self.codes = {t: i.to_bytes(4, "little") for t, i in normal.items()}
+        self.costs = {t: -scores[i] for t, i in normal.items()}
         self.unknown = self.kinds.index(UNKNOWN)
         self.bytes = {int(t[3:5], 16): i for i, t in enumerate(self.texts) if self.kinds[i] == BYTE}
-        joined = {c for t in self.ids if len(t) > 1 for c in t}
+        joined = {c for t in normal if len(t) > 1 for c in t}
         alone = "".join(re.escape(chr(c)) for c in range(128) if chr(c) not in joined)
-        inside = any(SPACE in t.lstrip(SPACE) for t in self.ids)  # then merges can cross the starts of words
+        inside = any(SPACE in t.lstrip(SPACE) for t in normal)  # then merges can cross the starts of words
         self.stretches = re.compile(rf"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+|[{alone}]+" if alone and not inside else r"(?s).+")
-        self.known: dict[str, tuple[bytes, bytes]] = {}
+        self.known: dict[str, bytes] = {}
+        self.lengths = np.array([len(t) if kind == NORMAL else 1 for t, kind in zip(self.texts, self.kinds)])
+        self.continues = np.zeros(len(self.texts), bool)
+        self.continues[[i for b, i in self.bytes.items() if 0x80 <= b < 0xC0]] = True
         self.outputs = [self.output(i) for i in range(len(self.texts))]
 
     def merged(self, text: str) -> list[str]:
-        """The pieces of a stretch: the neighbours of the best score are joined, the first of equals, while any can be."""
+        """The pieces of a stretch: the neighbours of the least cost are joined, the first of equals, while any can be."""
+        if len(text) > LONGEST:
+            return self.merged_by_heap(text)
+        pieces, cost = list(text), self.costs.get
+        costs = [cost(a + b, NEVER) for a, b in zip(text, text[1:])]
+        while costs and (least := min(costs)) < NEVER:
+            i = costs.index(least)
+            pieces[i] += pieces.pop(i + 1)
+            del costs[i]
+            if i < len(costs):
+                costs[i] = cost(pieces[i] + pieces[i + 1], NEVER)
+            if i:
+                costs[i - 1] = cost(pieces[i - 1] + pieces[i], NEVER)
+        return pieces
+
+    def merged_by_heap(self, text: str) -> list[str]:
+        """:meth:`merged` for long stretches, where looking through all costs at each step would take too long."""
         pieces, after, before = list(text), [*range(1, len(text)), -1], [-1, *range(len(text) - 1)]
         pairs: list[tuple[float, int, int]] = []
 
         def offer(left: int, right: int) -> None:
-            if left >= 0 and right >= 0 and (found := self.ids.get(pieces[left] + pieces[right])):
-                heapq.heappush(pairs, (-found[1], left, len(pieces[left]) + len(pieces[right])))
+            if left >= 0 and right >= 0 and (cost := self.costs.get(pieces[left] + pieces[right])) is not None:
+                heapq.heappush(pairs, (cost, left, len(pieces[left]) + len(pieces[right])))
 
         for i in range(len(text) - 1):
             offer(i, i + 1)
@@ -190,34 +214,28 @@ class PieceModel:
             offer(left, after[left])
         return [p for p in pieces if p]
 
-    def stretch(self, text: str) -> tuple[bytes, bytes]:
-        """Ids of a stretch, and how many characters each moves on; a character's bytes move on with the last one."""
-        ids, steps = [], []
-        for piece in self.merged(text):
-            if piece in self.ids:
-                ids.append(self.ids[piece][0])
-                steps.append(len(piece))
-            elif self.bytes:
-                spelled = piece.encode()
-                ids += [self.bytes[b] for b in spelled]
-                steps += [*[0] * (len(spelled) - 1), 1]
-            else:
-                ids.append(self.unknown)
-                steps.append(1)
-        found = np.array(ids, "<i4").tobytes(), np.array(steps, "<i4").tobytes()
+    def stretch(self, text: str) -> bytes:
+        """Ids of a stretch, remembered unless it is long."""
+        found = b"".join([self.codes.get(p) or self.spelled(p) for p in self.merged(text)])
         if len(text) <= LONGEST:
             self.known[text] = found
         return found
 
+    def spelled(self, letter: str) -> bytes:
+        """Ids of the bytes of a character that is no piece."""
+        ids = [self.bytes[b] for b in letter.encode()] if self.bytes else [self.unknown]
+        return np.array(ids, "<i4").tobytes()
+
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a text, and the byte where each piece's source starts, with the end of the last one."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
         normal, starts = self.normalise(text)
-        known = self.known
-        found = [known.get(s) or self.stretch(s) for s in self.stretches.findall(normal)]
-        ids = np.frombuffer(b"".join([f[0] for f in found]), "<i4")
-        steps = np.frombuffer(b"".join([f[1] for f in found]), "<i4")
+        known = self.known.get
+        ids = np.frombuffer(b"".join([known(s) or self.stretch(s) for s in self.stretches.findall(normal)]), "<i4")
+        steps = self.lengths[ids]
+        inside = np.flatnonzero(self.continues[ids])
+        steps[inside[inside > 0] - 1] = 0  # a character's bytes stand for it together, with the last one
         if not self.bytes:
             ids, steps = self.one_unknown(ids, steps)
         return ids, starts[np.concatenate([[0], np.cumsum(steps)])]
