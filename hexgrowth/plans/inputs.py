@@ -48,6 +48,11 @@ def build_pyramid(
     return read_pyramid(spark, path).select(*PYRAMID_COLUMNS)
 
 
+def growth_table(spark: SparkSession, tables_dir: str, cells: DataFrame | None = None) -> DataFrame:
+    """``cells``, a growth table stored by an earlier run, or else a new one."""
+    return cells if cells is not None else build_pyramid(spark, tables_dir)
+
+
 def answerable_requests(
     spark: SparkSession, tables_dir: str, levels: tuple[HexLevel, ...] = DEFAULT_LEVELS
 ) -> DataFrame:

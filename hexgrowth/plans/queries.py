@@ -26,9 +26,10 @@ from hexgrowth.functions.hexgrid import (
 )
 from hexgrowth.functions.sql import register_sql_functions
 from hexgrowth.operators import audit, export, growth, release, reports, tagging, viewport
-from hexgrowth.plans.inputs import answerable_requests, build_pyramid, dated_points, geocodes, joined_addresses
+from hexgrowth.plans.inputs import answerable_requests, build_pyramid, dated_points, geocodes, growth_table, joined_addresses
 from hexgrowth.sources.sinks import new_output_path, read_pyramid, write_geojson, write_pyramid, write_table, write_tags
 from hexgrowth.sources.tables import check_schema, read_geocodes, read_places, read_table, table_path
+from hexgrowth.sources.versions import publish, replace_table, table_folder
 
 LEVELS = DEFAULT_LEVELS
 LOCALITY = "SOUTH BELINDRIDGE"
@@ -201,13 +202,11 @@ def _tag_table(spark: SparkSession, tables_dir: str, levels: tuple[HexLevel, ...
     )
 
 
-def tag_addresses_query(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Build and store the wide tag table (every joined address with its id at every level)."""
+def tag_addresses_query(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Build the wide tag table (every joined address with its id at every level), replacing that in ``table_dir``."""
     for name in ("address_detail", "address_principals"):
         check_schema(spark, tables_dir, name)
-    path = path or new_output_path(spark, "address_hexes")
-    write_tags(_tag_table(spark, tables_dir), path)
-    return spark.read.parquet(path)
+    return replace_table(_tag_table(spark, tables_dir), table_dir or table_folder(spark, "address_hexes"))
 
 
 def decode_cell_ids_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -242,9 +241,10 @@ def suppress_noise_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return growth.suppress_noise(growth.growth_cells(dated_points(spark, tables_dir), LEVELS), base=1, growth=1)
 
 
-def growth_pyramid_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored multi-resolution growth table."""
-    return build_pyramid(spark, tables_dir)
+def growth_pyramid_query(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """The multi-resolution growth table; stored, replacing that in ``table_dir``."""
+    table_dir = table_dir or table_folder(spark, "growth_pyramid")
+    return read_pyramid(spark, publish(spark, table_dir, lambda path: build_pyramid(spark, tables_dir, path)))
 
 
 def count_untagged_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -291,20 +291,14 @@ def new_share_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return growth.new_share(period_counts_query(spark, tables_dir))
 
 
-def _stored_share_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = new_output_path(spark, "share_table")
-    write_table(growth.share_table(dated_points(spark, tables_dir)), path)
-    return spark.read.parquet(path)
-
-
-def share_table_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored 0.3 km share table."""
-    return _stored_share_table(spark, tables_dir)
+def share_table_query(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """The 0.3 km share table; stored, replacing that in ``table_dir``."""
+    return replace_table(growth.share_table(dated_points(spark, tables_dir)), table_dir or table_folder(spark, "share_table"))
 
 
 def preview_cells_query(spark: SparkSession, tables_dir: str, n: int = 1000) -> DataFrame:
     """First ``n`` cells of the share table in key order."""
-    share = _stored_share_table(spark, tables_dir)
+    share = share_table_query(spark, tables_dir)
     return share.orderBy("x", "y").limit(n).select("x", "y", "count_baseline", "count_new", "percent")
 
 
@@ -327,17 +321,15 @@ def locality_growth_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.locality_growth(detail, read_table(spark, tables_dir, "address_principals", ["gnaf_pid", "locality_name"]))
 
 
-def net_growth_query(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Growth of every cell with retired addresses in its baseline; stored, replacing a table at ``path``."""
-    path = path or new_output_path(spark, "net_growth")
+def net_growth_query(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Growth of every cell with retired addresses in its baseline; stored, replacing that in ``table_dir``."""
     cells = reports.net_growth(dated_points(spark, tables_dir), read_table(spark, tables_dir, "retired_addresses"), LEVELS)
-    write_table(cells, path)
-    return spark.read.schema(cells.schema).parquet(path)
+    return replace_table(cells, table_dir or table_folder(spark, "net_growth"))
 
 
 def cell_views_query(spark: SparkSession, tables_dir: str, cells: DataFrame | None = None) -> DataFrame:
     """How often the map showed each growth cell; ``cells`` is a stored growth table, built if not given."""
-    cells = cells if cells is not None else build_pyramid(spark, tables_dir)
+    cells = growth_table(spark, tables_dir, cells)
     return reports.cell_views(cells, viewport.viewport_join(cells, answerable_requests(spark, tables_dir, LEVELS), LEVELS))
 
 
@@ -358,22 +350,25 @@ def sql_get_hex_pid_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sql_get_hex_by_coords_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``get_hex_by_coords(0.3, x, y)`` for every share-table cell, through Spark SQL."""
     register_sql_functions(spark)
-    return _stored_share_table(spark, tables_dir).selectExpr("x", "y", "get_hex_by_coords(0.3, x, y) AS ring")
+    return share_table_query(spark, tables_dir).selectExpr("x", "y", "get_hex_by_coords(0.3, x, y) AS ring")
 
 
 # ---------------------------------------------------------------- spot checks and lookups
 
 
 def tag_locality_query(
-    spark: SparkSession, tables_dir: str, locality: str = LOCALITY, width_km: float = LOCALITY_WIDTH_KM
+    spark: SparkSession,
+    tables_dir: str,
+    locality: str = LOCALITY,
+    width_km: float = LOCALITY_WIDTH_KM,
+    table_dir: str | None = None,
 ) -> DataFrame:
-    """Store one locality's geocodes tagged at ``width_km`` and report how many got no cell."""
+    """One locality's geocodes tagged at ``width_km``, replacing those in ``table_dir``, and how many got no cell."""
     g = geocodes(spark, tables_dir, ("gnaf_pid", "alias_principal", "address", "locality_name"))
     sel = g.filter(F.col("locality_name") == F.lit(locality))
     tagged = tagging.tag_points(tagging.project_points(sel), width_km)
-    path = new_output_path(spark, "locality_tags")
-    write_table(tagged.select("gid", "gnaf_pid", "alias_principal", "address", "hex_pid", "latitude", "longitude"), path)
-    stored = spark.read.parquet(path)
+    rows = tagged.select("gid", "gnaf_pid", "alias_principal", "address", "hex_pid", "latitude", "longitude")
+    stored = replace_table(rows, table_dir or table_folder(spark, "locality_tags"))
     untagged = stored.filter(F.col("hex_pid").isNull()).count()
     return stored.withColumn("untagged", F.lit(untagged).cast("long"))
 
@@ -414,10 +409,10 @@ def lookup_street_address_query(
 
 
 def lookup_cell_query(
-    spark: SparkSession, tables_dir: str, level: int = 0, x: int | None = None, y: int | None = None
+    spark: SparkSession, tables_dir: str, level: int = 0, x: int | None = None, y: int | None = None, cells: DataFrame | None = None
 ) -> DataFrame:
     """One growth cell by key; by default the level-0 cell with the largest difference."""
-    pyr = build_pyramid(spark, tables_dir)
+    pyr = growth_table(spark, tables_dir, cells)
     if x is None or y is None:
         best = (
             pyr.filter(F.col("level") == level)
@@ -441,9 +436,9 @@ def validate_address_inputs_query(spark: SparkSession, tables_dir: str) -> DataF
     return audit.validate_address_inputs(detail, principals)
 
 
-def audit_cells_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+def audit_cells_query(spark: SparkSession, tables_dir: str, cells: DataFrame | None = None) -> DataFrame:
     """Key rules of the stored growth table, per level."""
-    return audit.audit_cells(spark, build_pyramid(spark, tables_dir), LEVELS)
+    return audit.audit_cells(spark, growth_table(spark, tables_dir, cells), LEVELS)
 
 
 # ---------------------------------------------------------------- cell classes and exports
@@ -453,29 +448,29 @@ def _cells_without_geometry(pyr: DataFrame) -> DataFrame:
     return pyr.select("level", "x", "y", "count_baseline", "count_current", "difference", "percent")
 
 
-def classify_percent_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+def classify_percent_query(spark: SparkSession, tables_dir: str, cells: DataFrame | None = None) -> DataFrame:
     """Percent class, colour and opacity of every growth cell."""
-    out = export.classify_percent(_cells_without_geometry(build_pyramid(spark, tables_dir)))
+    out = export.classify_percent(_cells_without_geometry(growth_table(spark, tables_dir, cells)))
     return out.select("level", "x", "y", "class", "fill_colour", "opacity")
 
 
-def classify_volume_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+def classify_volume_query(spark: SparkSession, tables_dir: str, cells: DataFrame | None = None) -> DataFrame:
     """Volume class, colour and opacity of every growth cell."""
-    out = export.classify_volume(_cells_without_geometry(build_pyramid(spark, tables_dir)))
+    out = export.classify_volume(_cells_without_geometry(growth_table(spark, tables_dir, cells)))
     return out.select("level", "x", "y", "class", "fill_colour", "opacity")
 
 
-def label_cells_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+def label_cells_query(spark: SparkSession, tables_dir: str, cells: DataFrame | None = None) -> DataFrame:
     """Hover captions of every growth cell."""
-    out = export.label_cells(_cells_without_geometry(build_pyramid(spark, tables_dir)))
+    out = export.label_cells(_cells_without_geometry(growth_table(spark, tables_dir, cells)))
     return out.select("level", "x", "y", "caption_percent", "caption_difference")
 
 
 def geojson_features_query(
-    spark: SparkSession, tables_dir: str, decimal_places: int = 6, path: str | None = None
+    spark: SparkSession, tables_dir: str, decimal_places: int = 6, path: str | None = None, cells: DataFrame | None = None
 ) -> DataFrame:
     """Every growth cell as a GeoJSON Feature, also written as gzip text, one feature per line."""
-    feats = export.geojson_features(build_pyramid(spark, tables_dir), decimal_places).select("level", "x", "y", "feature")
+    feats = export.geojson_features(growth_table(spark, tables_dir, cells), decimal_places).select("level", "x", "y", "feature")
     path = path or new_output_path(spark, "features")
     stored_path = path + "/table"
     write_table(feats, stored_path)
@@ -512,15 +507,16 @@ def viewport_cells_query(
     east: float = 150.98,
     north: float = -33.62,
     zoom: int = 12,
+    cells: DataFrame | None = None,
 ) -> DataFrame:
     """Growth cells one map box shows at one zoom."""
-    hits = viewport.viewport_cells(build_pyramid(spark, tables_dir), west, south, east, north, zoom, LEVELS)
+    hits = viewport.viewport_cells(growth_table(spark, tables_dir, cells), west, south, east, north, zoom, LEVELS)
     return hits.select("level", "x", "y", "percent", "difference")
 
 
 def viewport_join_query(spark: SparkSession, tables_dir: str, cells: DataFrame | None = None) -> DataFrame:
     """Every answerable request paired with every growth cell it shows; ``cells`` is a stored growth table, built if not given."""
-    cells = cells if cells is not None else build_pyramid(spark, tables_dir)
+    cells = growth_table(spark, tables_dir, cells)
     pairs = viewport.viewport_join(cells, answerable_requests(spark, tables_dir, LEVELS), LEVELS)
     return pairs.select("viewport_id", "level", "x", "y")
 
@@ -532,7 +528,7 @@ def feature_collections_query(
 
     ``cells`` is a stored growth table, built if not given.
     """
-    cells = cells if cells is not None else build_pyramid(spark, tables_dir)
+    cells = growth_table(spark, tables_dir, cells)
     req = answerable_requests(spark, tables_dir, LEVELS)
     feats = export.match_features(cells, viewport.viewport_join(cells, req, LEVELS), req)
     docs = export.feature_collections(feats, req.select("viewport_id", "level", "decimal_places"))
@@ -546,7 +542,7 @@ def feature_collections_query(
 
 def viewport_choropleth_query(spark: SparkSession, tables_dir: str, cells: DataFrame | None = None) -> DataFrame:
     """How the map draws every feature returned to every request; ``cells`` is a stored growth table, built if not given."""
-    cells = cells if cells is not None else build_pyramid(spark, tables_dir)
+    cells = growth_table(spark, tables_dir, cells)
     return export.viewport_choropleth(viewport.viewport_join(cells, answerable_requests(spark, tables_dir, LEVELS), LEVELS))
 
 
@@ -560,11 +556,11 @@ def place_anchors_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tagging.tag_levels(pts, LEVELS).select("id", "level", "px", "py", "x", "y")
 
 
-def place_growth_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+def place_growth_query(spark: SparkSession, tables_dir: str, cells: DataFrame | None = None) -> DataFrame:
     """Growth of the cell holding each named place, at every level."""
     places = read_places(spark, table_path(tables_dir, "places")).select("id", "name")
     anchors = place_anchors_query(spark, tables_dir).join(places, "id")
-    pyr = _cells_without_geometry(build_pyramid(spark, tables_dir))
+    pyr = _cells_without_geometry(growth_table(spark, tables_dir, cells))
     keys = ["level", "x", "y"]
     # The places side is a fixed handful of rows: find their kept cells with a broadcast join.
     hits = pyr.join(F.broadcast(anchors.select(*keys).filter(F.col("x").isNotNull()).distinct()), keys)
@@ -601,11 +597,11 @@ def _place_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return viewport.viewport_levels(req, LEVELS)
 
 
-def place_viewports_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+def place_viewports_query(spark: SparkSession, tables_dir: str, cells: DataFrame | None = None) -> DataFrame:
     """Standard requests around every named place at zooms 4-15, with the cells each shows."""
     req = _place_requests(spark, tables_dir)
     boxes = req.select("viewport_id", "zoom", "level", "west", "south", "east", "north")
-    pairs = viewport.viewport_join(build_pyramid(spark, tables_dir), boxes, LEVELS)
+    pairs = viewport.viewport_join(growth_table(spark, tables_dir, cells), boxes, LEVELS)
     counts = pairs.groupBy("viewport_id").agg(F.count(F.lit(1)).alias("feature_count"))
     out = req.join(counts, "viewport_id", "left")
     return out.select(

@@ -84,3 +84,10 @@ def read_pyramid(spark: SparkSession, path: str) -> DataFrame:
 def write_geojson(df: DataFrame, path: str, column: str, compression: str = "gzip") -> None:
     """Write one GeoJSON document per line as compressed text."""
     df.select(F.col(column).alias("value")).write.mode("overwrite").option("compression", compression).text(path)
+
+
+def kept(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder under the shared work root and read back, which cuts its lineage."""
+    path = new_output_path(df.sparkSession, name)
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -179,7 +179,10 @@ def key_ranges(lo: int, hi: int, n: int = 6) -> list[tuple[int, int, int]]:
 def read_jdbc_key_ranges(
     spark: SparkSession, url: str, table: str, key: str, n: int, properties: dict | None = None
 ) -> DataFrame:
-    """Scan a JDBC table as one partition per disjoint key range (bounds from one min/max query)."""
+    """Scan a JDBC table as one partition per disjoint key range (bounds from one min/max query).
+
+    Rows without a key come with the first range.
+    """
     props = dict(properties or {})
     bounds = (
         spark.read.jdbc(url, f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}) b", properties=props)
@@ -187,5 +190,10 @@ def read_jdbc_key_ranges(
     )
     if bounds is None or bounds["lo"] is None:
         return spark.read.jdbc(url, table, properties=props)
-    predicates = [f"{key} > {lower} AND {key} <= {upper}" for _, lower, upper in key_ranges(int(bounds["lo"]), int(bounds["hi"]), n)]
-    return spark.read.jdbc(url, table, predicates=predicates, properties=props)
+    return spark.read.jdbc(url, table, predicates=key_range_predicates(key, int(bounds["lo"]), int(bounds["hi"]), n), properties=props)
+
+
+def key_range_predicates(key: str, lo: int, hi: int, n: int) -> list[str]:
+    """One SQL condition per key range; each row of the table fulfils exactly one."""
+    ranges = [f"{key} > {lower} AND {key} <= {upper}" for _, lower, upper in key_ranges(lo, hi, n)]
+    return [f"{ranges[0]} OR {key} IS NULL", *ranges[1:]]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexgrowth.functions.hexgrid import DEFAULT_LEVELS, HexLevel
-from hexgrowth.operators import export, growth, tagging, viewport
+from hexgrowth.operators import export, growth, tagging, viewport, visits
 from hexgrowth.plans.inputs import build_pyramid
 from hexgrowth.sources.sinks import new_output_path, read_pyramid, write_pyramid, write_table
 from hexgrowth.sources.tables import SCHEMAS, read_table, table_path
@@ -136,6 +136,28 @@ def stream_feature_collections(
     return _read_batches(spark, f"{out}/answers", ANSWER_SCHEMA)
 
 
+def stream_viewport_sessions(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Follow map visits while requests stream in; returns every visit so far.
+
+    The visits of a session live in the checkpoint's state, and so do the ids of all requests, as a request counts
+    however late it comes.  A batch that changes a session writes all its visits to ``visits/batch_id=N``, and the
+    last ones written count.  So a visit that a late request joins to another is gone, and a batch that is run again
+    after a stop replaces what it wrote.
+    """
+    out = out_dir or new_output_path(spark, "stream_sessions")
+    requests = viewport.distinct_requests(read_stream(spark, tables_dir, "viewports", batch_bytes))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write_table(batch, f"{out}/visits/batch_id={batch_id}")
+
+    _run(visits.session_visits(requests).writeStream.foreachBatch(publish), f"{out}/checkpoint")
+    found = _read_batches(spark, f"{out}/visits", visits.VISITS).withColumn("batch", F.regexp_extract(F.input_file_name(), "batch_id=([0-9]+)", 1).cast("long"))
+    last = found.groupBy("session_id").agg(F.max("batch").alias("batch"))
+    return found.join(last, ["session_id", "batch"]).drop("batch")
+
+
 def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path + "/batch_id=*")
@@ -158,3 +180,8 @@ def stream_growth_pyramid_query(spark: SparkSession, tables_dir: str) -> DataFra
 def stream_feature_collections_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streamed viewport answers over the whole request log."""
     return stream_feature_collections(spark, tables_dir)
+
+
+def stream_viewport_sessions_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Map visits over the whole request log, read as a stream."""
+    return stream_viewport_sessions(spark, tables_dir)
