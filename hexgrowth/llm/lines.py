@@ -7,6 +7,7 @@ only lines that share a half with another line take part, and only the words out
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -70,27 +71,42 @@ def batch(columns: dict[str, tuple[list, pa.DataType]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in columns.values()], list(columns))
 
 
+#: A line's number is kept with the checksum of its whole text above this bit, which tells texts with one id apart.
+CHECKSUM_BIT = 32
+
+
+def checksum(text: str) -> int:
+    return zlib.crc32(text.encode()) & 0x7FFFFFFF
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """The lines ``(doc_id, line)`` of documents ``(doc_id, text)`` for which an earlier copy exists.
 
     Earlier means a smaller document id, or a smaller line number (from 0) in the same document.  Lines are
-    compared by their words, with A-Z in lower case.  Lines of under 4 words are never returned.
+    compared by their words, with A-Z in lower case.  Lines of under 4 words are never returned.  Different texts
+    with one id come in the order of their checksums; rows repeated whole count once.
     """
+    return repeated_places(docs).select("doc_id", F.col("line").bitwiseAND(2**CHECKSUM_BIT - 1).cast("int").alias("line"))
+
+
+def repeated_places(docs: DataFrame) -> DataFrame:
+    """:func:`repeated_lines` with the checksum of its text in each line's number."""
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("text IS NOT NULL")
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             ids, lines, keys, parts = [], [], [], []
             for doc_id, text in zip(rows.column(0).to_pylist(), rows.column(1)):
-                for i, line in enumerate(text.as_py().split("\n")):
+                text = text.as_py()
+                for i, line in enumerate(text.split("\n"), checksum(text) << CHECKSUM_BIT):
                     if len(ws := words(line)) >= SHORTEST:
                         ids.append(doc_id)
                         lines.append(i)
                         keys.append(xxhash.xxh3_128_digest(b" ".join(ws)))
                         parts.append(halves(ws) if len(ws) >= SHORTEST_NEAR else [])
-            yield batch({"doc_id": (ids, pa.int64()), "line": (lines, pa.int32()), "key": (keys, pa.binary()), "halves": (parts, pa.list_(pa.int64()))})
+            yield batch({"doc_id": (ids, pa.int64()), "line": (lines, pa.int64()), "key": (keys, pa.binary()), "halves": (parts, pa.list_(pa.int64()))})
 
-    lines = written(texts.mapInArrow(split, "doc_id long, line int, key binary, halves array<long>"))
+    lines = written(texts.mapInArrow(split, "doc_id long, line long, key binary, halves array<long>"))
     place = F.struct("doc_id", "line")
     firsts = written(lines.groupBy("key").agg(F.min(place).alias("at"), F.first("halves").alias("halves")))
     copies = lines.join(firsts.select("key", "at"), "key").where(place != F.col("at")).select("doc_id", "line")
@@ -108,15 +124,18 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         for rows in batches:
             ids, lines, wanted, found = [], [], [], []
             for doc_id, text, picked in zip(rows.column(0).to_pylist(), rows.column(1), rows.column(2).to_pylist()):
-                every = text.as_py().split("\n")
+                text = text.as_py()
+                first, every = checksum(text) << CHECKSUM_BIT, text.split("\n")
                 for c in picked:
+                    if not 0 <= c["line"] - first < len(every):
+                        continue  # a line of another text with this id
                     ids.append(doc_id)
                     lines.append(c["line"])
                     wanted.append(c["wanted"])
-                    found.append(every[c["line"]])
-            yield batch({"doc_id": (ids, pa.int64()), "line": (lines, pa.int32()), "wanted": (wanted, pa.int32()), "text": (found, pa.string())})
+                    found.append(every[c["line"] - first])
+            yield batch({"doc_id": (ids, pa.int64()), "line": (lines, pa.int64()), "wanted": (wanted, pa.int32()), "text": (found, pa.string())})
 
-    near = written(texts.join(near, "doc_id").mapInArrow(chosen, "doc_id long, line int, wanted int, text string"))
+    near = written(texts.join(near, "doc_id").mapInArrow(chosen, "doc_id long, line long, wanted int, text string"))
 
     def vary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
@@ -124,9 +143,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                 part = rows.slice(at, 1000)
                 out = [(v, w, d, n) for d, n, k, t in zip(*(c.to_pylist() for c in part.columns)) for v, w in neighbourhood(words(t), k)]
                 variant, whole, ids, lines = map(list, zip(*out)) if out else ([], [], [], [])
-                yield batch({"variant": (variant, pa.int64()), "whole": (whole, pa.bool_()), "doc_id": (ids, pa.int64()), "line": (lines, pa.int32())})
+                yield batch({"variant": (variant, pa.int64()), "whole": (whole, pa.bool_()), "doc_id": (ids, pa.int64()), "line": (lines, pa.int64())})
 
-    variants = near.mapInArrow(vary, "variant long, whole boolean, doc_id long, line int")
+    variants = near.mapInArrow(vary, "variant long, whole boolean, doc_id long, line long")
     # among lines without a word, all but the whole line of that hash are two edits apart: they meet only the whole one
     met = variants.groupBy("variant").agg(
         F.min(place).alias("first"), F.min(F.when(F.col("whole"), place)).alias("first_whole"), F.count("*").alias("n")
@@ -141,19 +160,23 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
             yield rows.select([0, 1]).filter(pa.array([one_edit(words(a), words(b)) for a, b in zip(*(c.to_pylist() for c in rows.columns[2:]))], pa.bool_()))
 
     pairs = pairs.join(near.drop("wanted"), ["doc_id", "line"]).join(other, ["doc_id_2", "line_2"]).select("doc_id", "line", "text", "text_2")
-    return copies.unionAll(pairs.mapInArrow(verify, "doc_id long, line int").distinct())
+    return copies.unionAll(pairs.mapInArrow(verify, "doc_id long, line long").distinct())
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents with ``text`` less its repeated lines; other columns stay, ``lines_dropped`` and ``lines_kept`` are added.
 
-    No document is dropped: one whose lines all go has an empty text.  NULL texts stay NULL, with no lines.
+    No document is dropped: one whose lines all go has an empty text.  NULL texts stay NULL, with no lines.  Of
+    different texts with one id each loses its own repeated lines.
     """
-    gone = written(repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("line").alias("_gone")))
+    gone = written(repeated_places(docs).groupBy("doc_id").agg(F.collect_set("line").alias("_gone")))
+    first = F.shiftleft(F.crc32("text").bitwiseAND(0x7FFFFFFF), CHECKSUM_BIT)
+    own = F.filter(F.transform("_gone", lambda line: line - first), lambda line: line.between(0, 2**CHECKSUM_BIT - 1))
     every = F.split("text", "\n")
-    kept = F.filter(every, lambda x, i: ~F.array_contains("_gone", i))
+    kept = F.filter(every, lambda x, i: ~F.array_contains("_gone", i.cast("long")))
     return (
         docs.join(gone.hint("merge"), "doc_id", "left")  # both grow with the corpus
+        .withColumn("_gone", own)
         .withColumn("lines_dropped", F.coalesce(F.size("_gone"), F.lit(0)).cast("long"))
         .withColumn("lines_dropped", F.greatest("lines_dropped", F.lit(0)))
         .withColumn("lines_kept", (F.coalesce(F.when(F.col("text").isNotNull(), F.size(every)), F.lit(0)) - F.col("lines_dropped")).cast("long"))
