@@ -51,7 +51,8 @@ def with_fingerprints(docs: DataFrame, keep: Sequence[str] = (), **columns: str)
 
 def digit_planes(prints: pa.ChunkedArray) -> np.ndarray:
     """Fingerprints as bits: two words for each of the four bits of a digit, a row per fingerprint."""
-    nibbles = np.frombuffer(bytes.fromhex("0" + "0".join("".join(prints.to_pylist()))), "u1").reshape(-1, PLACES)
+    packed = np.frombuffer(b"".join(prints.to_pylist()), "u1")
+    nibbles = np.stack([packed >> 4, packed & 15], axis=1).reshape(-1, PLACES)
     return np.concatenate([np.packbits(nibbles >> bit & 1, axis=1) for bit in range(4)], axis=1).view("u8").reshape(-1, 4, PLACES // 64)
 
 
@@ -85,18 +86,19 @@ def near_copies(prints: DataFrame, near: float = NEAR) -> DataFrame:
     with all earlier ones of its bands, large bands in parts, so a document goes without a copy only if none of
     them is like it.
     """
+    prints = prints.select("doc_id", F.unhex("fingerprint").alias("fingerprint"))  # half as long
     firsts = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
     equal = prints.select("doc_id", "fingerprint").join(firsts.withColumnRenamed("doc_id", "copy_of"), "fingerprint")
     equal = equal.where("doc_id > copy_of").select("doc_id", "copy_of", F.lit(1.0).alias("likeness"))
 
-    bands = [F.xxhash64(F.lit(i), F.substring("fingerprint", i * BAND + 1, BAND)) for i in range(PLACES // BAND)]
+    bands = [F.xxhash64(F.lit(i), F.substring("fingerprint", i * BAND // 2 + 1, BAND // 2)) for i in range(PLACES // BAND)]
     banded = firsts.select("doc_id", F.explode(F.array(*bands)).alias("band"))
     shared = banded.groupBy("band").agg(F.min("doc_id").alias("copy_of"), F.count("*").alias("n")).where("n > 1")
     banded = stored(banded.join(shared, "band"))
 
     met = banded.where("doc_id > copy_of").select("doc_id", "copy_of").distinct().join(firsts, "doc_id")
     met = met.join(firsts.select(F.col("doc_id").alias("copy_of"), F.col("fingerprint").alias("first")), "copy_of")
-    met = met.withColumn("likeness", likeness(F.col("fingerprint"), F.col("first"))).where(F.col("likeness") >= near)
+    met = met.withColumn("likeness", likeness(F.hex("fingerprint"), F.hex("first"))).where(F.col("likeness") >= near)
     met = stored(met.select("doc_id", "copy_of", "likeness"))
 
     crowded = banded.where("n > 2").join(met.select("doc_id", F.lit(True).alias("met")).distinct(), "doc_id", "left")
@@ -104,10 +106,15 @@ def near_copies(prints: DataFrame, near: float = NEAR) -> DataFrame:
     searched = crowded.where("open").select("band").distinct()
     parts = F.ceil(F.col("n") / PART).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), parts).cast("int")
-    places = F.when(F.col("open"), F.sequence(F.lit(0), parts - 1)).otherwise(F.array(own))
-    crowded = crowded.join(searched, "band").select("doc_id", "band", "open", own.alias("own"), F.explode(places).alias("part"))
-    crowded = crowded.withColumn("member", F.col("part") == F.col("own")).join(firsts, "doc_id")
-    later = crowded.groupBy("band", "part").applyInArrow(search_earlier(near), "doc_id long, copy_of long, likeness double")
+    # every part of the open documents meets every part of the members
+    every = F.sequence(F.lit(0), parts - 1)
+    asked = F.when(F.col("open"), F.transform(every, lambda part: F.struct(own.alias("a"), part.alias("b"), (part == own).alias("member"))))
+    others = F.filter(every, lambda part: ~F.col("open") | (part != own))
+    met_by = F.transform(others, lambda part: F.struct(part.alias("a"), own.alias("b"), F.lit(True).alias("member")))
+    places = F.concat(F.coalesce(asked, F.array()), met_by)
+    crowded = crowded.join(searched, "band").select("doc_id", "band", own.alias("own"), "open", F.inline(places))
+    crowded = crowded.withColumn("open", F.col("open") & (F.col("a") == F.col("own"))).drop("own").join(firsts, "doc_id")
+    later = crowded.groupBy("band", "a", "b").applyInArrow(search_earlier(near), "doc_id long, copy_of long, likeness double")
 
     best = F.max_by(F.struct("copy_of", "likeness"), F.struct("likeness", -F.col("copy_of")))
     return equal.unionAll(met.unionAll(later).groupBy("doc_id").agg(best.alias("best")).select("doc_id", "best.*"))
