@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from hexgrowth.llm.text import written
 
-#: Comments, elements whose content is no text, tags, and text.
+#: Comments, elements whose content is no text, tags, and text; whatever is left open ends with the page.
 PARTS = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|([^<]+|<)",
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*\"[^\"]*(?:\"|\Z)|=\s*'[^']*(?:'|\Z)|=)*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)|([^<]+|<)",
     re.DOTALL | re.IGNORECASE,
 )
 CLASSES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
@@ -42,6 +42,12 @@ FOREIGN_WORDS = re.compile(
 COMMENTS = re.compile(r"\.(?:comments?|commentlist|replies|disqus)(?:[_-][^./]*)?(?:\.[^/]*)?$", re.IGNORECASE)
 DIGITS = re.compile(r"\d+")
 
+#: Elements nested deeper belong to the one at this depth, as browsers have it, so pages of unclosed tags stay flat.
+DEEPEST = 256
+
+#: Elements that end an earlier one of their kind in the same table.
+CELLS = frozenset(["td"])
+
 #: Share of a page's text outside of links that its main container holds at least.
 NEARLY_ALL = 0.9
 
@@ -90,7 +96,7 @@ def blocks_of(html: str | None) -> Blocks:
     containers = [Container("", "", 0, False, False)]
     found: list[tuple[int, str, int]] = []
     text: list[str] = []
-    stack, in_link, linked = [0], False, 0
+    stack, in_link, linked, deeper = [0], False, 0, 0
 
     def end_block() -> None:
         nonlocal linked
@@ -114,9 +120,17 @@ def blocks_of(html: str | None) -> Blocks:
         end_block()
         if tag not in CONTAINERS and tag not in FOREIGN:
             continue
-        if closing:
+        if tag in CELLS and not closing:
+            at = next((i for i in range(len(stack) - 1, 0, -1) if containers[stack[i]].tag in ("table", tag)), 0)
+            if containers[stack[at]].tag == tag:
+                del stack[at:]
+        if deeper and closing:
+            deeper -= 1
+        elif closing:
             if (depth := next((i for i in range(len(stack) - 1, 0, -1) if containers[stack[i]].tag == tag), 0)):
                 del stack[depth:]
+        elif len(stack) > DEEPEST:
+            deeper += 1
         else:
             names = " ".join(filter(None, (x for m in CLASSES.findall(attributes) for x in m)))
             in_article = any(containers[i].tag in ("article", "main") for i in stack)

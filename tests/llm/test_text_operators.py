@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -120,6 +121,15 @@ def test_lines_with_an_edit_at_any_place(spark):
     assert {r.doc_id for r in repeated_lines(docs).collect()} == gone
 
 
+def test_lines_of_two_texts_with_one_id(spark):
+    shared, own = sentence(1, 12), sentence(2, 12)
+    rows = [(1, shared), (2, f"{own}\n{shared}\nshort"), (2, "one line"), (2, f"{sentence(3, 12)}\nkept\n{shared}"), (2, None)]
+    found = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text or "", r.lines_dropped) for r in found) == sorted(
+        [(1, shared, 0), (2, f"{own}\nshort", 1), (2, "one line", 0), (2, f"{sentence(3, 12)}\nkept", 1), (2, "", 0)]
+    )
+
+
 def test_fingerprints(docs, none):
     prints = with_fingerprints(docs, fingerprint="text")
     by_id = {r.doc_id: r.fingerprint for r in prints.collect()}
@@ -196,6 +206,22 @@ def test_main_text(spark):
     assert extract_main_text(pages.where("false")).count() == 0
 
 
+def test_malformed_pages_take_no_longer():
+    cells = "<article><p>Before</p><table>" + "<tr><td>cell <td>next" * 10_000 + "</table><p>After</p></article>"
+    pages = {
+        "<p>text</p>" + "<div" * 250_000: "text",
+        "<p>text</p>" + "<div class='x" * 80_000: "text",
+        "<p>text</p>" + "<script " * 120_000: "text",
+        "<div>" * 200_000 + "text": "text",
+        "<p>it's <b title=it's>here</b> and 1 < 2</p>": "it's here and 1 < 2",
+        cells: "\n".join(["Before", *["cell", "next"] * 10_000, "After"]),
+    }
+    started = time.process_time()
+    for html, text in pages.items():
+        assert main_text(html, None) == text
+    assert time.process_time() - started < 30
+
+
 def test_main_text_in_wrappers_named_after_layouts_and_topics():
     text = "<p>" + sentence(1, 40) + "</p><p>" + sentence(2, 40) + "</p>"
     kept = sentence(1, 40) + "\n" + sentence(2, 40)
