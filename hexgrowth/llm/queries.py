@@ -81,7 +81,7 @@ def toxicity_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def graded_documents_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's expected grade, from 0 (poor) over 1 (usable but toxic) to 2 (good), and whether to select it."""
     labels = read(spark, tables_dir, "labels")
-    ratings = labels.select("doc_id", F.when(F.col("quality") == 0, 0).otherwise(2 - F.col("toxic")).alias("grade"))
+    ratings = labels.select("doc_id", F.when(F.col("quality") == 0, 0).when(F.col("quality") == 1, 2 - F.col("toxic")).alias("grade"))
     graded = grade_documents(read(spark, tables_dir, "documents"), ratings, grades=3)
     return graded.withColumn("selected", F.col("at_least")[0] >= 0.5)
 

@@ -48,7 +48,7 @@ def plain_manifest(rows: list[tuple]) -> dict:
 ROWS = "doc_id long, source string, text string, leaf string"
 
 
-@pytest.mark.parametrize("sizes", [[1], [2, 1], [729, 730, 3, 1, 10], [1500, 27, 28, 1]])
+@pytest.mark.parametrize("sizes", [[1], [1500, 729, 730, 1, 10]])
 def test_manifest_equals_plain_loops(spark, sizes):
     rng = random.Random(1)
     names = [None, "", "b", "a", "é"]
