@@ -11,7 +11,7 @@ import pytest
 
 from corpus_pipeline import drop_near_copies
 from hexgrowth.llm import simhash
-from hexgrowth.llm.decontamination import benchmark_passages, edit_distance
+from hexgrowth.llm.decontamination import MOST_EDITS, Items, benchmark_passages, edit_distance
 from hexgrowth.llm.extraction import extract_main_text, main_text
 from hexgrowth.llm.fingerprints import near_copies, with_fingerprints
 from hexgrowth.llm.lines import drop_repeated_lines, one_edit, repeated_lines
@@ -171,6 +171,52 @@ def test_benchmark_passages(spark, docs, none):
     assert benchmark_passages(docs, benchmark.where("false")).count() == 0
 
 
+def with_edits(text: str, share: float, rng: random.Random) -> str:
+    """A text with so large a share of its characters replaced, removed or added at random."""
+    chars = list(text)
+    for at in sorted(rng.sample(range(len(chars)), int(share * len(chars))), reverse=True):
+        chars[at : at + 1] = rng.choice([[rng.choice("abcdefgh ")], [], [chars[at], rng.choice("abcdefgh ")]])
+    return "".join(chars)
+
+
+@pytest.mark.parametrize("share", [0, 0.05, 0.1, 0.15, 0.2])
+def test_passages_are_found_up_to_the_edit_bound(share):
+    rng = random.Random(5)
+    texts = [sentence(900 + i, 30) for i in range(100)]
+    items, found = Items(list(enumerate(texts))), 0
+    for i, text in enumerate(texts):
+        before, after = sentence(2000 + i, 50), sentence(3000 + i, 50)
+        hits = {hit[0]: hit[1:] for hit in items.passages(f"{before} {with_edits(text, share, rng)} {after}")}
+        found += i in hits
+        assert share or hits == {i: (0, 50, 30)}
+    assert found >= 90
+
+
+def test_passages_equal_a_search_of_all_windows():
+    rng = random.Random(6)
+    texts = [sentence(700 + i, 12) for i in range(8)]
+    items = Items(list(enumerate(texts)))
+    for i in range(8):
+        ws = " ".join([sentence(i, 15), with_edits(texts[i], 0.05, rng), sentence(i + 50, 15)]).split()
+        windows = [(a, b - a) for a in range(len(ws)) for b in range(a + 1, min(a + 20, len(ws)) + 1)]
+        wanted = []
+        for item, text in enumerate(texts):
+            best = min((edit_distance(text, " ".join(ws[a : a + n])), a, n) for a, n in windows)
+            if best[0] <= int(MOST_EDITS * len(text)):
+                wanted.append((item, *best))
+        assert items.passages(" ".join(ws)) == wanted and wanted
+
+
+def test_passages_of_odd_items_and_texts():
+    a, b = sentence(1, 20), sentence(2, 20)
+    assert {hit[0] for hit in Items([(1, a), (None, b)]).passages(b + " " + a)} == {1, None}
+    assert [hit[:2] for hit in Items([(1, a), (1, b), (1, b)]).passages(b + " " + a)] == [(1, 0), (1, 0)]
+    assert Items([(1, "ka " * 40)]).passages("ka " * 3000)[0][:2] == (1, 0)
+    assert Items([(1, a)]).passages(sentence(3, 60_000) + " " + a)[0][1:] == (0, 60_000, 20)
+    assert all(Items([(1, a)]).passages(text) == [] for text in (None, "", "ka", "ka " * 5000, "\ud800"))
+    assert Items([]).passages(a) == []
+
+
 def test_edit_distance_equals_table():
     rng = random.Random(3)
     for _ in range(200):
