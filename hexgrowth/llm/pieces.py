@@ -309,7 +309,9 @@ def decode_ids(encoded: DataFrame, model_file: str) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS):
                 part = batch.slice(at, TEXTS)
-                texts = [model.decode(ids or []) for ids in part.column("ids").to_pylist()]
+                ids, sizes = part.column("ids").flatten().to_numpy().tolist(), part.column("ids").value_lengths().fill_null(0)
+                ends = np.cumsum(sizes.to_numpy()).tolist()
+                texts = [model.decode(ids[start:end]) for start, end in zip([0, *ends], ends)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "text"])
 
     rest = encoded.drop("text")

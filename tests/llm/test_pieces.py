@@ -68,6 +68,12 @@ def test_character_maps_equal_the_library(rule, trim):
     assert own("x")[0] == "▁x"
 
 
+def test_decoding_null_and_empty_ids(spark, library):
+    rows = [(0, [400, 500]), (1, None), (2, []), (3, [600]), (4, None)]
+    found = {r.n: r.text for r in decode_ids(spark.createDataFrame(rows, "n int, ids array<int>").coalesce(1), FILE).collect()}
+    assert found == {n: library.decode(ids or []) for n, ids in rows}
+
+
 def test_no_rows(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert decode_ids(encode_texts(none, FILE), FILE).count() == 0
