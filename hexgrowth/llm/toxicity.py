@@ -1,8 +1,10 @@
 """Toxicity by the nearest labelled examples, with exact TF-IDF cosine over a block-max inverted index.
 
-The index holds the terms that mark toxic examples: words and word beginnings, so that inflected forms count.
-Examples are kept in blocks with the largest weight of each term per block, which bounds a block's cosine; blocks
-that cannot reach the nearest examples found so far are skipped.  The neighbours vote by their cosine.
+Texts are compared by all their words.  A word weighs more, the more often toxic examples have it than others
+(relevance weighting), as most words say nothing about toxicity.  Examples are
+kept in blocks with the largest weight of each term per block, which bounds a block's cosine; blocks that cannot reach
+the nearest examples found so far are skipped.  The neighbours vote by their squared cosine, and a logistic curve turns
+the votes into a chance.  The curve is fitted to examples that were left out of the index in turn.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import cached_property
 from zlib import crc32
 
 import numpy as np
@@ -28,14 +31,27 @@ COPY, RARE_LENGTH = 0.8, 10
 NEIGHBOURS = 15
 BLOCK = 32
 
-#: Lengths of the word beginnings that count as terms, beside whole words.
-BEGINNINGS = (4, 5, 6, 8)
+#: Terms that more than one in so many examples has are common: they bound nothing, so they are multiplied out for
+#: all examples and a group of texts at once.
+COMMON, TEXTS_AT_ONCE = 16, 64
 
-#: Of the examples with a term, so many must be toxic, and the chance that any term gets there by luck be so small.
-PURE, CHANCE = 0.9, 0.1
+#: Blocks of greatest bound that are compared first; they set the cosine that other blocks must reach.
+FIRST_BLOCKS = 4
 
-#: Weight of the rate among examples without any term, beside the neighbours' votes.
-PRIOR_WEIGHT = 0.25
+#: Examples that must have a term for it to be indexed; one that a single example has links it to no other.
+LEAST_EXAMPLES = 2
+
+#: Examples with the usual share of toxic ones that are added to those with a term before its relevance is judged.
+DOUBT = 3
+
+#: Weight of the rate of toxic examples, beside the neighbours' votes.
+PRIOR_WEIGHT = 0.3
+
+#: How strongly the fitted curve is drawn to leaving the votes as they are; it matters for few examples.
+PULL = 0.01
+
+#: Parts of the examples that are left out in turn to fit the chances.
+FOLDS = 3
 
 #: Words whose terms a Python worker remembers.
 REMEMBERED = 300_000
@@ -43,21 +59,14 @@ REMEMBERED = 300_000
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 
 
-def evidence(hits: int, of: int, rate: float) -> float:
-    """Bound on minus the logarithm of the chance that ``hits`` or more ``of`` draws succeed at a lower ``rate``."""
-    share = hits / of
-    return of * (share * math.log(share / rate) + (1 - share) * math.log(max(1 - share, 1e-9) / (1 - rate)))
+def term_of(word: str) -> str:
+    """A word without punctuation around it."""
+    return word if word.isalnum() else EDGES.sub("", word)
 
 
-def terms_of(word: str) -> frozenset[str]:
-    """A word without punctuation around it, and its beginnings, marked by a star."""
-    word = EDGES.sub("", word)
-    return frozenset({word} | {word[:n] + "*" for n in BEGINNINGS if len(word) >= n} if word else ())
-
-
-def without_copies(examples: list[tuple[int, str | None, int]]) -> tuple[list[tuple[int, str | None, int]], list[set[str]]]:
-    """The first of each group of near copies that have one label, and the words of each."""
-    kept, texts = [], []
+def without_copies(examples: list[tuple[int, str | None, int]]) -> list[tuple[int, str | None, int]]:
+    """The first of each group of near copies that have one label."""
+    kept = []
     families: dict[object, list[set[str]]] = defaultdict(list)
     for example in examples:
         ws = set((example[1] or "").lower().split())
@@ -65,85 +74,173 @@ def without_copies(examples: list[tuple[int, str | None, int]]) -> tuple[list[tu
         if not any(len(ws & other) >= COPY * len(ws | other) for other in family):
             family.append(ws)
             kept.append(example)
-            texts.append(ws)
-    return kept, texts
+    return kept
+
+
+def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All places of several runs, given where each starts and its length."""
+    before = np.cumsum(lengths, dtype="i4") - lengths
+    return np.repeat(starts - before, lengths) + np.arange(lengths.sum(), dtype="i4")
+
+
+class Terms(dict):
+    """Numbers of the terms that enough examples have, looked up by word; -1 for other words."""
+
+    def __init__(self, texts: list[str | None]):
+        had = Counter(t for text in texts for t in {term_of(word) for word in set((text or "").lower().split())} if t)
+        self.number = {t: i for i, t in enumerate(sorted(t for t, n in had.items() if n >= LEAST_EXAMPLES))}
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        found = self[word] = self.number.get(term_of(word), -1)
+        return found
+
+    def counted(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The different terms of a text in rising order, and the damped number of times that it has each."""
+        found = np.array(list(map(self.__getitem__, (text or "").lower().split())), "i4")
+        terms, times = np.unique(found[found >= 0], return_counts=True)
+        return terms, 1 + np.log(times)
+
+
+class BlockMaxIndex:
+    """Labelled vectors of term weights in blocks, searched by cosine.
 
+    ``vectors`` holds each example's terms and damped counts, ``labels`` a 1 for a toxic one and else a 0.
+    """
+
+    def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, terms: int):
+        sizes = np.array([len(t) for t, _ in vectors], "i8")
+        owner = np.repeat(np.arange(len(vectors)), sizes)
+        term = np.concatenate([np.zeros(0, "i8"), *(t for t, _ in vectors)])
+        times = np.concatenate([np.zeros(0), *(c for _, c in vectors)])
+        every = np.bincount(term, minlength=terms)
+        toxic = np.bincount(term, weights=labels[owner], minlength=terms)
+        usual = (labels.sum() + 1) / (len(labels) + 2)
+        toxic_rate = (toxic + DOUBT * usual) / (labels.sum() + DOUBT)
+        other_rate = (every - toxic + DOUBT * (1 - usual)) / ((1 - labels).sum() + DOUBT)
+        relevance = np.log2(2 + np.maximum(toxic_rate / other_rate - 1, 0))
+        self.weight = (np.log((1 + len(vectors)) / (1 + every)) + 1) * relevance
+        self.rate = (labels.sum() + 1) / (len(labels) + 20)  # one toxic in twenty to begin with
+
+        value = times * self.weight[term]
+        value /= np.sqrt(np.bincount(owner, weights=value**2, minlength=len(vectors)))[owner]
+        heaviest = np.full(len(vectors), -1)
+        rising = np.lexsort((value, owner))
+        heaviest[owner[rising]] = term[rising]  # the last one written is the heaviest
+        self.order = np.lexsort((np.arange(len(vectors)), heaviest))  # alike examples share blocks
+        self.labels = labels[self.order]
+        place = np.empty(len(vectors), "i8")
+        place[self.order] = np.arange(len(vectors))
+
+        # postings by term and place; each run of one term in one block has its largest value
+        rising = np.lexsort((place[owner], term))
+        term, self.place, self.value = term[rising], place[owner][rising].astype("i4"), value[rising].astype("f4")
+        block = self.place // BLOCK
+        starts = np.flatnonzero(np.r_[True, (term[1:] != term[:-1]) | (block[1:] != block[:-1])][: len(term)])
+        self.run_start = np.r_[starts, len(term)].astype("i4")
+        self.run_block = block[starts].astype("i4")
+        self.run_most = np.maximum.reduceat(self.value, starts) if len(starts) else np.zeros(0, "f4")
+        self.first_run = np.searchsorted(term[starts], np.arange(terms + 1)).astype("i4")
+
+        self.common = np.flatnonzero(every > len(vectors) / COMMON)
+        self.column = np.full(terms, -1, "i4")
+        self.column[self.common] = np.arange(len(self.common))
+
+    @cached_property
+    def common_values(self) -> np.ndarray:
+        """Values of the common terms in all examples; made where it is used, not sent."""
+        values = np.zeros((len(self.common), len(self.labels)), "f4")
+        for row, term in zip(values, self.common):
+            own = slice(self.run_start[self.first_run[term]], self.run_start[self.first_run[term + 1]])
+            row[self.place[own]] = self.value[own]
+        return values
+
+    def nearest(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text the places of the examples with the greatest cosines above 0, and these; ties go to the earlier place."""
+        weighted = [times * self.weight[terms] for terms, times in texts]
+        weighted = [w / max(math.sqrt(w @ w), 1e-12) for w in weighted]
+        common = np.zeros((len(texts), len(self.common)), "f4")
+        for row, (terms, _), weights in zip(common, texts, weighted):
+            own = self.column[terms] >= 0
+            row[self.column[terms[own]]] = weights[own]
+        for cosines, (terms, _), weights in zip(common @ self.common_values, texts, weighted):
+            rare = self.column[terms] < 0
+            yield self.nearest_with(cosines, terms[rare], weights[rare])
+
+    def nearest_with(self, cosines: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest examples of a text, given what common terms add to every cosine, and its other terms."""
+        first = self.first_run[terms]
+        count = self.first_run[terms + 1] - first
+        runs, weights = spans(first, count), np.repeat(weights, count)
+        blocks = self.run_block[runs]
+        edges = np.arange(0, len(cosines), BLOCK)
+        bounds = np.maximum.reduceat(cosines, edges) + np.bincount(blocks, weights=weights * self.run_most[runs], minlength=len(edges))
+        done, chosen, least = np.zeros(len(edges), bool), np.zeros(len(edges), bool), 0.0
+        chosen[np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]] = True
+        for _ in range(2):
+            own = chosen[blocks]
+            begin = self.run_start[runs[own]]
+            length = self.run_start[runs[own] + 1] - begin
+            at = spans(begin, length)
+            cosines = cosines + np.bincount(self.place[at], weights=np.repeat(weights[own], length) * self.value[at], minlength=len(cosines))
+            done |= chosen
+            compared = cosines[np.repeat(done, BLOCK)[: len(cosines)]]
+            if len(compared) > NEIGHBOURS:
+                least = np.partition(compared, -NEIGHBOURS)[-NEIGHBOURS]
+            chosen = (bounds >= least - 1e-6) & ~done
+        found = np.flatnonzero((cosines >= least) & (cosines > 0) & np.repeat(done, BLOCK)[: len(cosines)])
+        found = found[np.lexsort((found, -cosines[found]))][:NEIGHBOURS]
+        return found, cosines[found]
 
-class ToxicIndex:
-    """Block-max inverted index over labelled texts."""
+    def votes(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[float, np.ndarray]]:
+        """For each text the share of votes for toxic, and the toxic ones among its nearest examples, nearest first."""
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            for near, cosines in self.nearest(texts[at : at + TEXTS_AT_ONCE]):
+                votes = cosines**2
+                share = (votes @ self.labels[near] + PRIOR_WEIGHT * self.rate) / (votes.sum() + PRIOR_WEIGHT)
+                yield float(share), self.order[near[self.labels[near] == 1]]
+
+
+def log_odds(share: float | np.ndarray) -> float | np.ndarray:
+    return np.log(share / (1 - share))
+
+
+def fitted_curve(odds: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Offset and slope of the logistic curve from log odds to labels, drawn a little to leaving them as they are."""
+    inputs, start = np.stack([np.ones(len(odds)), odds], axis=1), np.array([0.0, 1.0])
+    curve = start
+    for _ in range(30):
+        chance = 1 / (1 + np.exp(-np.clip(inputs @ curve, -30, 30)))
+        slope = inputs.T @ (labels - chance) - PULL * (curve - start)
+        step = np.linalg.solve((inputs * (chance * (1 - chance))[:, None]).T @ inputs + PULL * np.eye(2), slope)
+        curve = curve + np.clip(step, -1, 1)
+    return curve
+
+
+class ToxicityModel:
+    """Scores texts by labelled examples ``(id, text, label)``."""
 
     def __init__(self, examples: list[tuple[int, str | None, int]]):
-        examples, texts = without_copies(examples)
-        rate = (sum(label for _, _, label in examples) + 1) / (len(examples) + 2)
-        toxic, every = Counter(), Counter()
-        for ws, (_, _, label) in zip(texts, examples):
-            if label:
-                toxic.update(set().union(*map(terms_of, ws)))
-        least = math.log(max(len(toxic), 1) / CHANCE)
-        often = {t for t, n in toxic.items() if n * -math.log(rate) >= least}
-        marks: dict[str, tuple[str, ...]] = {}
-        for ws in texts:
-            for word in ws.difference(marks):
-                marks[word] = tuple(terms_of(word) & often)
-            every.update(set().union(*map(marks.__getitem__, ws)))
-        kept = sorted(t for t in often if toxic[t] >= PURE * every[t] and evidence(toxic[t], every[t], rate) >= least)
-        self.number = {t: i for i, t in enumerate(kept)}
-        self.idf = np.array([math.log((1 + len(examples)) / (1 + every[t])) + 1 for t in kept])
-        self.known: dict[str, tuple[int, ...]] = {}
-
-        vectors, without = [], [1.0, 20.0]  # one toxic in twenty to begin with
-        for doc_id, text, label in examples:
-            if vector := self.vector(text):
-                vectors.append((doc_id, label, vector))
-            else:
-                without = [without[0] + label, without[1] + 1]
-        self.prior = without[0] / without[1]
-        vectors.sort(key=lambda v: (max(v[2], key=v[2].get), v[0]))  # alike examples share blocks
-        self.ids = [v[0] for v in vectors]
-        self.labels = np.array([v[1] for v in vectors], float)
-        self.postings: dict[int, dict[int, list[tuple[int, float]]]] = defaultdict(lambda: defaultdict(list))
-        for i, (_, _, vector) in enumerate(vectors):
-            for term, weight in vector.items():
-                self.postings[term][i // BLOCK].append((i, weight))
-        self.postings = {t: dict(blocks) for t, blocks in self.postings.items()}
-        self.most = {t: {b: max(w for _, w in rows) for b, rows in blocks.items()} for t, blocks in self.postings.items()}
-
-    def vector(self, text: str | None) -> dict[int, float]:
-        """A text's TF-IDF vector over the terms of the index, of length 1; empty without any."""
-        known, number, counts = self.known, self.number, Counter()
-        for word in (text or "").lower().split():
-            if (terms := known.get(word)) is None:
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                terms = known[word] = tuple(number[t] for t in sorted(terms_of(word)) if t in number)
-            if terms:
-                counts.update(terms)
-        weights = {t: (1 + math.log(n)) * self.idf[t] for t, n in counts.items()}
-        length = math.sqrt(sum(w * w for w in weights.values()))
-        return {t: float(w / length) for t, w in weights.items()}
-
-    def nearest(self, vector: dict[int, float]) -> list[tuple[float, int]]:
-        """The examples of greatest cosine, as ``(cosine, -place)`` in falling order; ties go to the earlier place."""
-        bounds: dict[int, float] = defaultdict(float)
-        for term, weight in vector.items():
-            for block, most in self.most.get(term, {}).items():
-                bounds[block] += weight * most
-        best: list[tuple[float, int]] = []
-        for block, bound in sorted(bounds.items(), key=lambda b: (-b[1], b[0])):
-            if len(best) == NEIGHBOURS and bound < best[-1][0] - 1e-9:
-                break
-            cosine: dict[int, float] = defaultdict(float)
-            for term, weight in vector.items():
-                for i, other in self.postings.get(term, {}).get(block, ()):
-                    cosine[i] += weight * other
-            best = sorted(best + [(c, -i) for i, c in cosine.items()], reverse=True)[:NEIGHBOURS]
-        return best
-
-    def score(self, text: str | None) -> tuple[float, list[int]]:
-        """Chance from 0 to 1 that a text is toxic, and the toxic examples nearest to it."""
-        near = self.nearest(vector) if (vector := self.vector(text)) else []
-        votes = sum(c * self.labels[-i] for c, i in near) + PRIOR_WEIGHT * self.prior
-        return float(votes / (sum(c for c, _ in near) + PRIOR_WEIGHT)), [self.ids[-i] for _, i in near if self.labels[-i]][:3]
+        examples = without_copies(examples)
+        self.ids, labels = [e[0] for e in examples], np.array([e[2] for e in examples], float)
+        self.terms = Terms([e[1] for e in examples])
+        vectors = [self.terms.counted(e[1]) for e in examples]
+        self.terms.clear()
+        fold, odds = np.empty(len(examples), "i8"), np.zeros(len(examples))
+        mixed = np.random.default_rng(0).permutation(len(examples))
+        fold[np.lexsort((mixed, labels))] = np.arange(len(examples)) % FOLDS  # each has its share of either label
+        for k in range(FOLDS):
+            rest = BlockMaxIndex([v for v, f in zip(vectors, fold) if f != k], labels[fold != k], len(self.terms.number))
+            odds[fold == k] = [log_odds(share) for share, _ in rest.votes([v for v, f in zip(vectors, fold) if f == k])]
+        self.curve = fitted_curve(odds, labels)
+        self.index = BlockMaxIndex(vectors, labels, len(self.terms.number))
+
+    def scores(self, texts: Iterator[str | None]) -> Iterator[tuple[float, list[int]]]:
+        """For each text its chance from 0 to 1 to be toxic, and the toxic examples nearest to it."""
+        for share, toxic in self.index.votes([self.terms.counted(text) for text in texts]):
+            chance = 1 / (1 + math.exp(-(self.curve[0] + self.curve[1] * log_odds(share))))
+            yield chance, [self.ids[i] for i in toxic[:3]]
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> DataFrame:
@@ -151,18 +248,17 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
 
     ``labels`` holds ``(doc_id, toxic)`` for some documents; those with a NULL label are left out, and up to
     ``examples`` of the others make the index.  A text without any term of the index, as an empty or NULL one,
-    has the rate of such examples as its score.  ``evidence`` lists up to three toxic examples nearest to it.
+    is scored by the rate of toxic examples alone.  ``evidence`` lists up to three toxic examples nearest to it.
     """
     chosen = labels.where("toxic IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("label"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(examples)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").collect()
-    index = ToxicIndex(sorted(((r["doc_id"], r["text"], r["label"]) for r in rows), key=lambda r: (r[0], r[2])))
-    index.known = {}
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+    model = ToxicityModel(sorted(((r["doc_id"], r["text"], r["label"]) for r in rows), key=lambda r: (r[0], r[2])))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores, evidence = zip(*[shared.value.score(t.as_py()) for t in batch.column(1)]) if batch.num_rows else ((), ())
+            scores, evidence = zip(*shared.value.scores(t.as_py() for t in batch.column(1))) if batch.num_rows else ((), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))],
                 ["doc_id", "score", "evidence"],
