@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from hexgrowth.functions.hexgrid import DEFAULT_LEVELS
 from hexgrowth.functions.zoom import zoom_level
-from hexgrowth.operators.viewport import box_overlaps, ring_meets_box, viewport_join
+from hexgrowth.operators.viewport import box_overlaps, empty_requests, ring_meets_box, viewport_join
 from hexgrowth.plans import queries
 from hexgrowth.plans.inputs import answerable_requests
 from hexgrowth.sources.sinks import new_output_path, read_pyramid, write_pyramid
@@ -41,3 +43,35 @@ def test_growth_table_without_cells_can_be_read(spark, small_tables):
     path = new_output_path(spark, "empty")
     write_pyramid(queries.growth_pyramid_query(spark, small_tables).where("false"), path)
     assert read_pyramid(spark, path).count() == 0
+
+
+def test_every_box_meets_the_cells_that_no_edge_parts_from_it(spark):
+    # boxes and hexagons made up for the test
+    rng = random.Random(5)
+    offsets = [(-2, 0), (-1, 2), (1, 2), (2, 0), (1, -2), (-1, -2), (-2, 0)]
+    cells = []
+    for x in range(60):
+        cx, cy = rng.uniform(0, 3), rng.uniform(0, 3)
+        ring = [(cx + 0.05 * dx, cy + 0.04 * dy) for dx, dy in offsets]
+        cells.append((0, x, 0, ring, cx - 0.1, cy - 0.08, cx + 0.1, cy + 0.08))
+    boxes = []
+    for i in range(150):
+        west, south, size = rng.uniform(-1, 4), rng.uniform(-1, 4), rng.choice([0.01, 0.1, 1.0])
+        boxes.append((i, 0, west, south, west + size, south + size * rng.random()))
+
+    def meets(cell, box):
+        _, _, w, s, e, n = box
+        if cell[4] > e or cell[6] < w or cell[5] > n or cell[7] < s:
+            return False
+        corners = [(w, s), (w, n), (e, s), (e, n)]
+        edges = zip(cell[3], cell[3][1:])
+        return not any(all((b[0] - a[0]) * (y - a[1]) - (b[1] - a[1]) * (x - a[0]) > 0 for x, y in corners) for a, b in edges)
+
+    cell_rows = "level int, x long, y long, ring array<struct<lon: double, lat: double>>, west double, south double, east double, north double"
+    table = spark.createDataFrame(cells, cell_rows)
+    requests = spark.createDataFrame(boxes, "viewport_id long, level int, west double, south double, east double, north double")
+    expected = {(b[0], c[1]) for b in boxes for c in cells if meets(c, b)}
+    pairs = [(r.viewport_id, r.x) for r in viewport_join(table, requests).collect()]
+    assert sorted(pairs) == sorted(expected) and len(pairs) > 100
+    empty = [r.viewport_id for r in empty_requests(table, requests).collect()]
+    assert sorted(empty) == sorted({b[0] for b in boxes} - {i for i, _ in expected}) and len(empty) > 20
