@@ -76,10 +76,9 @@ def growth_tiles_query(spark: SparkSession, tables_dir: str, cells: DataFrame |
 def nearest_growth_query(spark: SparkSession, tables_dir: str, cells: DataFrame | None = None) -> DataFrame:
     """For every map request that shows no growth, the three nearest growth cells."""
     cells = growth_table(spark, tables_dir, cells)
-    requests = answerable_requests(spark, tables_dir)
-    shown = viewport.viewport_join(cells, requests).select("viewport_id")
+    requests = viewport.empty_requests(cells, answerable_requests(spark, tables_dir))
     middle = {"lon": (F.col("west") + F.col("east")) / 2, "lat": (F.col("south") + F.col("north")) / 2}
-    empty = requests.join(shown, "viewport_id", "left_anti").select("viewport_id", "level", *[c.alias(n) for n, c in middle.items()])
+    empty = requests.select("viewport_id", "level", *[c.alias(n) for n, c in middle.items()])
     return nearest.nearest_cells(project_points(empty, "lon", "lat"), cells)
 
 
