@@ -335,3 +335,17 @@ def test_language_model_beats_counts(spark, docs, none):
     assert sum(r.score for r in found.values()) > sum(r.base_score for r in found.values())
     assert all(r.score < 0 and np.isfinite(r.score) for r in found.values())
     assert score_documents(none.withColumn("training", F.lit(True))).count() == 0
+
+
+def test_scores_follow_the_order_of_words(spark):
+    """A text in the order that training showed is likelier than the same words in another order."""
+    from pyspark.sql import functions as F
+
+    names = [f"w{i}" for i in range(40)]
+    rows = [(d, " ".join((names[d % 40 :] + names[: d % 40]) * 2)) for d in range(200)]
+    mixed = [names[i * 7 % 40] for i in range(40)]
+    rows += [(200, " ".join(names)), (201, " ".join(mixed))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("training", F.col("doc_id") < 200)
+    found = {r.doc_id: r for r in score_documents(docs).collect()}
+    assert found[200].base_score == pytest.approx(found[201].base_score)
+    assert found[200].score > 0.5 * found[201].score
