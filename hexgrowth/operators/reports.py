@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from hexgrowth.functions.hexgrid import DEFAULT_LEVELS, HexLevel
 from hexgrowth.operators.growth import BASELINE_YEAR, growth_metrics, noise_threshold, tagged_points
+from hexgrowth.operators.shown import MapCells, boxes
 from hexgrowth.operators.tagging import project_points, tag_levels
+from hexgrowth.operators.viewport import CORNERS, SHAPE, answer_tiles
 
 CELL = ("level", "x", "y")
 
@@ -110,11 +116,32 @@ def net_growth(
     return growth_metrics(counts.filter("tagged > 0").drop("tagged"))
 
 
-def cell_views(cells: DataFrame, pairs: DataFrame) -> DataFrame:
+VIEWS = "level int, x long, y long, requests long, sessions long"
+
+
+def cell_views(cells: DataFrame, requests: DataFrame) -> DataFrame:
     """How many requests and sessions showed each growth cell, 0 for a cell never shown.
 
-    ``pairs`` holds each request once per cell that it shows, with its ``session_id``.
+    ``requests`` holds ``viewport_id, session_id, level`` and the corners of every answered request.  They are counted
+    beside the cells, session by session, so no pair of a request and a cell ever leaves its task.
     """
-    by_session = pairs.groupBy(*CELL, "session_id").agg(F.count(F.lit(1)).alias("n"))
-    views = by_session.groupBy(*CELL).agg(F.sum("n").alias("requests"), F.count("session_id").alias("sessions"))
+
+    def count(around: MapCells, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shown_by, sessions, latest = np.zeros((3, around.rows.num_rows), "i8")
+        session, turn = None, 0
+        for rows in batches:
+            for asked_by, box in zip(rows.column("session_id").to_pylist(), boxes(rows)):
+                shown = around.shown(*box)
+                shown_by[shown] += 1
+                if asked_by is not None:
+                    turn += asked_by != session
+                    session = asked_by
+                    sessions[shown] += latest[shown] != turn
+                    latest[shown] = turn
+        keys = [around.rows.column(c).combine_chunks() for c in CELL]
+        yield pa.RecordBatch.from_arrays([*keys, pa.array(shown_by), pa.array(sessions)], [c.split()[0] for c in VIEWS.split(", ")])
+
+    asked = requests.select("viewport_id", "session_id", "level", *CORNERS)
+    views = answer_tiles(cells.select(*SHAPE), asked, "session_id", count, VIEWS)
+    views = views.groupBy(*CELL).agg(F.sum("requests").alias("requests"), F.sum("sessions").alias("sessions"))
     return cells.select(*CELL).join(views, list(CELL), "left").fillna(0, ["requests", "sessions"])
