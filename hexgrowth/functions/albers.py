@@ -132,6 +132,29 @@ def unproject(px: Column, py: Column, p: AlbersParams = AUSTRALIAN_ALBERS) -> tu
     Latitude comes from the authalic latitude by Snyder's series (eq. 3-18),
     refined by one Newton step of eq. 3-16.
     """
+    lon, q, beta = _authalic(px, py, p)
+    phi0 = _series(beta, p)
+    return wrap_degrees(lon), _refined(q, phi0, F.sin(phi0), p)
+
+
+def unproject_all(points: Column, p: AlbersParams = AUSTRALIAN_ALBERS) -> Column:
+    """:func:`unproject` for an array of ``(px, py)``: an array of ``(lon, lat)``.
+
+    Spark interprets what it does for each element, and works out a value anew wherever the formula repeats it.  So
+    each step hands its values on to the next.
+    """
+
+    def step(values: Column, make) -> Column:
+        return F.transform(values, lambda v: F.struct(*[value.alias(name) for name, value in make(v).items()]))
+
+    found = step(points, lambda v: dict(zip(("lon", "q", "beta"), _authalic(v["px"], v["py"], p))))
+    found = step(found, lambda v: {"lon": v["lon"], "q": v["q"], "phi0": _series(v["beta"], p)})
+    found = step(found, lambda v: {"lon": v["lon"], "q": v["q"], "phi0": v["phi0"], "s": F.sin(v["phi0"])})
+    return step(found, lambda v: {"lon": wrap_degrees(v["lon"]), "lat": _refined(v["q"], v["phi0"], v["s"], p)})
+
+
+def _authalic(px: Column, py: Column, p: AlbersParams) -> tuple[Column, Column, Column]:
+    """Longitude before wrapping, Snyder's q and the authalic latitude in radians."""
     x = px - F.lit(p.false_easting)
     dy = F.lit(p.rho0 + p.false_northing) - py
     if p.n < 0:
@@ -142,16 +165,20 @@ def unproject(px: Column, py: Column, p: AlbersParams = AUSTRALIAN_ALBERS) -> tu
     q = (F.lit(p.c) - rho2 * F.lit(p.n * p.n / (p.a * p.a))) / F.lit(p.n)
     ratio = q / F.lit(p.qp)
     beta = F.asin(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio)))
+    return F.lit(p.origin_lon) + F.degrees(theta / F.lit(p.n)), q, beta
+
+
+def _series(beta: Column, p: AlbersParams) -> Column:
     e2 = p.e2
     e4, e6 = e2 * e2, e2 * e2 * e2
     c2 = e2 / 3.0 + 31.0 * e4 / 180.0 + 517.0 * e6 / 5040.0
     c4 = 23.0 * e4 / 360.0 + 251.0 * e6 / 3780.0
     c6 = 761.0 * e6 / 45360.0
-    phi0 = beta + F.lit(c2) * F.sin(beta * 2.0) + F.lit(c4) * F.sin(beta * 4.0) + F.lit(c6) * F.sin(beta * 6.0)
-    # One Newton step of Snyder's eq. 3-16 takes the series estimate to full double precision.
-    s = F.sin(phi0)
-    w = F.lit(1.0) - F.lit(e2) * s * s
-    resid = q / F.lit(1.0 - e2) - s / w + F.log((F.lit(1.0) - F.lit(p.e) * s) / (F.lit(1.0) + F.lit(p.e) * s)) / F.lit(2.0 * p.e)
-    lat_rad = phi0 + w * w / (F.cos(phi0) * 2.0) * resid
-    lon = wrap_degrees(F.lit(p.origin_lon) + F.degrees(theta / F.lit(p.n)))
-    return lon, F.degrees(lat_rad)
+    return beta + F.lit(c2) * F.sin(beta * 2.0) + F.lit(c4) * F.sin(beta * 4.0) + F.lit(c6) * F.sin(beta * 6.0)
+
+
+def _refined(q: Column, phi0: Column, s: Column, p: AlbersParams) -> Column:
+    """Degrees of latitude after one Newton step from ``phi0``, whose sine is ``s``, to full double precision."""
+    w = F.lit(1.0) - F.lit(p.e2) * s * s
+    resid = q / F.lit(1.0 - p.e2) - s / w + F.log((F.lit(1.0) - F.lit(p.e) * s) / (F.lit(1.0) + F.lit(p.e) * s)) / F.lit(2.0 * p.e)
+    return F.degrees(phi0 + w * w / (F.cos(phi0) * 2.0) * resid)

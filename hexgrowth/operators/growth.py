@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hexgrowth.functions.albers import unproject
+from hexgrowth.functions.albers import unproject_all
 from hexgrowth.functions.cells import VERTEX_OFFSETS
 from hexgrowth.functions.hexgrid import DEFAULT_LEVELS, HexLevel, cell_size, level_param
 from hexgrowth.operators.tagging import project_points, tag_levels
@@ -119,21 +119,18 @@ def min_new_filter(df: DataFrame, more_than: int = 4) -> DataFrame:
 
 
 def _geometry_columns(df: DataFrame, q, h) -> DataFrame:
-    """Add ``ring`` and the bounding box from the six vertices, unprojected through one ``transform``.
+    """Add ``ring`` and the bounding box from the six vertices, unprojected as one array.
 
     The plan holds a single copy of the inverse projection, applied per
-    vertex, instead of six inlined copies; this runs only on cells (after
-    the aggregation), so the per-row cost of a lambda is immaterial while the
-    generated code stays small.
+    vertex, instead of six inlined copies, so the generated code stays small.
     """
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in VERTEX_OFFSETS])
     x, y = F.col("x"), F.col("y")
 
     def vertex(o: Column) -> Column:
-        lon, lat = unproject((x + q * o["dx"]).cast("double"), (y + h * o["dy"]).cast("double"))
-        return F.struct(lon.alias("lon"), lat.alias("lat"))
+        return F.struct((x + q * o["dx"]).cast("double").alias("px"), (y + h * o["dy"]).cast("double").alias("py"))
 
-    staged = df.withColumn("__verts", F.transform(offsets, vertex))
+    staged = df.withColumn("__verts", unproject_all(F.transform(offsets, vertex)))
     v = F.col("__verts")
     lons = F.transform(v, lambda p: p["lon"])
     lats = F.transform(v, lambda p: p["lat"])

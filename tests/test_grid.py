@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hexgrowth.functions.albers import AUSTRALIAN_ALBERS
+from hexgrowth.functions.albers import AUSTRALIAN_ALBERS, unproject, unproject_all
 from hexgrowth.functions.hexgrid import (
     DEFAULT_LEVELS,
     ORIGIN_X,
@@ -18,7 +18,7 @@ from hexgrowth.functions.hexgrid import (
     hex_levels,
     width_label,
 )
-from hexgrowth.operators import tagging
+from hexgrowth.operators import growth, tagging
 
 
 def test_default_levels_sizes_labels_thresholds():
@@ -151,3 +151,17 @@ def test_cell_polygon_and_bounding_box(spark):
         assert p.lon == pytest.approx(lon, abs=1e-7)
         assert p.lat == pytest.approx(lat, abs=1e-7)
     assert row.west == min(p.lon for p in row.ring) and row.north == max(p.lat for p in row.ring)
+
+
+def test_points_are_unprojected_alike_in_an_array_and_alone(spark):
+    made = [(1146004.0 + 170_000.5 * i, -4191794.0 + 130_000.25 * i) for i in range(-12, 13)]
+    points = spark.createDataFrame(made, "px double, py double")
+    alone = F.struct(*[c.alias(n) for c, n in zip(unproject(F.col("px"), F.col("py")), ("lon", "lat"))])
+    both = points.select(alone.alias("alone"), unproject_all(F.array(F.struct("px", "py")))[0].alias("in_array")).collect()
+    assert len(both) == 25 and all(r.alone == r.in_array for r in both)
+
+
+def test_a_polygon_takes_each_step_of_the_projection_once(spark):
+    cells = spark.createDataFrame([(0, 1146004, -4191794)], "level int, x long, y long")
+    plan = growth.cell_geometry(cells).select("ring")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ASIN(") == 1
